@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import integrity, sales
+from orderlens.plans import estimates, integrity, layouts, matrices, profiles, sales
 from orderlens.sources import files, storage, tables
 
 
@@ -249,3 +249,118 @@ def orders_for_client(spark, data_dir, client: int | None = None) -> DataFrame:
     from orderlens.operators.ranking import where_equal
 
     return where_equal(tables.client_orders(spark, data_dir), "client_id", client)
+
+
+def _scratch(spark: SparkSession, job: str, output_root: str | None, run_id: str | None) -> str:
+    return _run_folder(spark, job, output_root, run_id)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_distinct_clients_per_product(spark, data_dir) -> DataFrame:
+    """Estimated distinct buying clients per product, from HLL sketches."""
+    return estimates.approx_distinct_clients_per_product(tables.client_orders(spark, data_dir))
+
+
+def approx_daily_active_clients(spark, data_dir) -> DataFrame:
+    """Estimated distinct clients ordering on each calendar day."""
+    return estimates.approx_daily_active_clients(tables.client_orders(spark, data_dir))
+
+
+def approx_top_products(spark, data_dir) -> DataFrame:
+    """Products holding at least 1% of order rows, from one frequent-items pass."""
+    return estimates.approx_top_products(tables.client_orders(spark, data_dir))
+
+
+def approx_total_percentiles_by_hour(spark, data_dir) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of order total per hour."""
+    return estimates.approx_total_percentiles_by_hour(tables.client_orders(spark, data_dir))
+
+
+def order_sample(spark, data_dir, fraction: float = 0.001, seed: int = 20170101) -> DataFrame:
+    """Reproducible sample of about one order row in a thousand."""
+    return estimates.order_sample(tables.client_orders(spark, data_dir), fraction, seed)
+
+
+# ---------------------------------------------------------------- matrices
+
+
+def matrix_to_entries(spark, data_dir) -> DataFrame:
+    """The left matrix as coordinate entries."""
+    return matrices.matrix_to_entries(tables.matrix_left(spark, data_dir))
+
+
+def matrix_entries_to_wide(spark, data_dir) -> DataFrame:
+    """The left matrix's entries pivoted back to zero-filled wide rows."""
+    return matrices.matrix_entries_to_wide(tables.matrix_left(spark, data_dir))
+
+
+def matrix_multiply_entries(spark, data_dir) -> DataFrame:
+    """Left times right matrix in coordinate form."""
+    return matrices.matrix_multiply_entries(
+        tables.matrix_left(spark, data_dir), tables.matrix_right(spark, data_dir)
+    )
+
+
+def matrix_gram(spark, data_dir) -> DataFrame:
+    """Gram matrix of the left matrix."""
+    return matrices.matrix_gram(tables.matrix_left(spark, data_dir))
+
+
+def matrix_power_iteration(spark, data_dir) -> DataFrame:
+    """Dominant eigenpair of the left matrix's Gram matrix."""
+    return files.checkpointed(matrices.matrix_power_iteration(tables.matrix_left(spark, data_dir)))
+
+
+def matrix_csv_roundtrip(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """The left matrix written as headerless CSV and read back with inferred types."""
+    folder = _scratch(spark, "matrix_csv_roundtrip", output_root, run_id)
+    return matrices.matrix_csv_roundtrip(spark, tables.matrix_left(spark, data_dir), f"{folder}/matrix")
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def profile_image_metadata(spark, data_dir) -> DataFrame:
+    """Profiles with the header of their embedded image added as nested metadata."""
+    return profiles.profile_image_metadata(tables.profiles(spark, data_dir))
+
+
+def image_format_summary(spark, data_dir) -> DataFrame:
+    """Profile images counted by header magic and readability."""
+    return profiles.image_format_summary(tables.profiles(spark, data_dir))
+
+
+def profile_phone_directory(spark, data_dir) -> DataFrame:
+    """One row per listed phone number with the owner's names."""
+    return profiles.profile_phone_directory(tables.profiles(spark, data_dir))
+
+
+def profiles_by_state(spark, data_dir) -> DataFrame:
+    """Profile counts, living profiles and mean age per state."""
+    return profiles.profiles_by_state(tables.profiles(spark, data_dir))
+
+
+def profiles_json_roundtrip(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Profiles written as JSON Lines in parallel and read back with the declared schema."""
+    folder = _scratch(spark, "profiles_json_roundtrip", output_root, run_id)
+    return profiles.profiles_json_roundtrip(spark, tables.profiles(spark, data_dir), f"{folder}/profiles")
+
+
+# ---------------------------------------------------------------- layouts
+
+
+def partition_size_profile(spark, data_dir) -> DataFrame:
+    """Rows per partition of client orders under five layouts."""
+    return layouts.partition_size_profile(tables.client_orders(spark, data_dir))
+
+
+def client_range_layout_check(spark, data_dir) -> DataFrame:
+    """Client orders in 15 client ranges: every client in one partition, no overlaps."""
+    return layouts.client_range_layout_check(tables.client_orders(spark, data_dir))
+
+
+def product_month_range_layout_check(spark, data_dir) -> DataFrame:
+    """Client orders in 15 (product, month) ranges: every pair in one partition."""
+    return layouts.product_month_range_layout_check(tables.client_orders(spark, data_dir))
