@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import estimates, integrity, layouts, matrices, profiles, sales
+from orderlens.plans import estimates, integrity, layouts, matrices, profiles, runs, sales
 from orderlens.sources import files, storage, tables
 
 
@@ -364,3 +364,37 @@ def client_range_layout_check(spark, data_dir) -> DataFrame:
 def product_month_range_layout_check(spark, data_dir) -> DataFrame:
     """Client orders in 15 (product, month) ranges: every pair in one partition."""
     return layouts.product_month_range_layout_check(tables.client_orders(spark, data_dir))
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def calendar_rankings_run(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Four calendar rankings from one read of orders, one folder per label; a manifest."""
+    root = output_root or storage.default_output_root(spark)
+    folder = f"{root}/calendar_rankings_run/{run_id or storage.new_run_id()}"
+    return runs.calendar_rankings_run(spark, tables.client_orders(spark, data_dir), folder)
+
+
+def sales_insights_run(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Hourly spending, discounts and order distribution from one read; a manifest."""
+    root = output_root or storage.default_output_root(spark)
+    folder = f"{root}/sales_insights_run/{run_id or storage.new_run_id()}"
+    return runs.sales_insights_run(spark, tables.client_orders(spark, data_dir), folder)
+
+
+def versioned_run_write(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Stock orders written under a run label, and a refused second write to the same label."""
+    root = output_root or storage.default_output_root(spark)
+    return runs.versioned_run_write(
+        spark,
+        tables.stock_orders(spark, data_dir),
+        f"{root}/versioned_run_write",
+        run_id or storage.new_run_id(),
+    )
+
+
+def orders_weekday_folders(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """All orders written into one folder per weekday; rows per folder."""
+    folder = _run_folder(spark, "orders_weekday_folders", output_root, run_id)
+    return runs.orders_weekday_folders(spark, tables.client_orders(spark, data_dir), f"{folder}/orders")

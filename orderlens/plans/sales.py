@@ -51,15 +51,47 @@ def _weekday_orders(orders: DataFrame) -> DataFrame:
     ).where(F.col("weekday").isNotNull())
 
 
+def rank_weekday_items(per_weekday_product: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` of ``(weekday, product_id, total_items)`` per weekday, ties to lower product id."""
+    top = top_k_per_group(
+        per_weekday_product, ["weekday"], [F.desc_nulls_last("total_items"), F.asc("product_id")], k
+    )
+    return top.select("product_id", "weekday", "total_items")
+
+
+def rank_weekday_orders(per_weekday_product: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` of ``(weekday, product_id, total_orders)`` per weekday, ties to lower product id."""
+    top = top_k_per_group(
+        per_weekday_product, ["weekday"], [F.desc("total_orders"), F.asc("product_id")], k
+    )
+    return top.select("product_id", "weekday", "total_orders")
+
+
+def rank_month_orders(per_month_client: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` of ``(month, client_id, total_orders)`` per month, ties to lower id, null first."""
+    top = top_k_per_group(
+        per_month_client, ["month"], [F.desc("total_orders"), F.asc_nulls_first("client_id")], k
+    )
+    return top.select("client_id", "month", "total_orders")
+
+
+def rank_month_spent(per_month_client: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` of ``(month, client_id, total_spent)`` per month, null spend last."""
+    top = top_k_per_group(
+        per_month_client,
+        ["month"],
+        [F.desc_nulls_last("total_spent"), F.asc_nulls_first("client_id")],
+        k,
+    )
+    return top.select("client_id", "month", "total_spent")
+
+
 def top_products_by_weekday_items(orders: DataFrame, k: int = 10) -> DataFrame:
     """For each weekday, the ``k`` products with most units sold (ties: lower product id)."""
     agg = _weekday_orders(orders).groupBy("weekday", "product_id").agg(
         F.sum("quantity").alias("total_items")
     )
-    top = top_k_per_group(
-        agg, ["weekday"], [F.desc_nulls_last("total_items"), F.asc("product_id")], k
-    )
-    return top.select("product_id", "weekday", "total_items")
+    return rank_weekday_items(agg, k)
 
 
 def top_products_by_weekday_orders(orders: DataFrame, k: int = 10) -> DataFrame:
@@ -67,8 +99,7 @@ def top_products_by_weekday_orders(orders: DataFrame, k: int = 10) -> DataFrame:
     agg = _weekday_orders(orders).groupBy("weekday", "product_id").agg(
         F.count(F.lit(1)).alias("total_orders")
     )
-    top = top_k_per_group(agg, ["weekday"], [F.desc("total_orders"), F.asc("product_id")], k)
-    return top.select("product_id", "weekday", "total_orders")
+    return rank_weekday_orders(agg, k)
 
 
 def _month_orders(orders: DataFrame) -> DataFrame:
@@ -87,10 +118,7 @@ def top_clients_by_month_orders(orders: DataFrame, k: int = 10) -> DataFrame:
     agg = _month_orders(orders).groupBy("month", "client_id").agg(
         F.count(F.lit(1)).alias("total_orders")
     )
-    top = top_k_per_group(
-        agg, ["month"], [F.desc("total_orders"), F.asc_nulls_first("client_id")], k
-    )
-    return top.select("client_id", "month", "total_orders")
+    return rank_month_orders(agg, k)
 
 
 def top_clients_by_month_spent(orders: DataFrame, k: int = 10) -> DataFrame:
@@ -98,10 +126,7 @@ def top_clients_by_month_spent(orders: DataFrame, k: int = 10) -> DataFrame:
     agg = _month_orders(orders).groupBy("month", "client_id").agg(
         F.sum("total").alias("total_spent")
     )
-    top = top_k_per_group(
-        agg, ["month"], [F.desc_nulls_last("total_spent"), F.asc_nulls_first("client_id")], k
-    )
-    return top.select("client_id", "month", "total_spent")
+    return rank_month_spent(agg, k)
 
 
 def hourly_spending(orders: DataFrame, digits: int = 2) -> DataFrame:
@@ -143,6 +168,32 @@ def trailing_months(
     return with_order_ts(orders).where(F.col("order_ts") >= cutoff)
 
 
+def price_best_sellers(
+    per_product: DataFrame, k: int = 10, factor: float = 0.9, digits: int = 2
+) -> DataFrame:
+    """Discount prices for the ``k`` products with most units.
+
+    Takes ``(product_id, total_items_sold, total_registered_sales, revenue)``. Chosen by units
+    descending (ties: lower product id), presented by units ascending.
+    """
+    best = top_k(per_product, [F.desc_nulls_last("total_items_sold"), F.asc("product_id")], k)
+    unit = round_money(safe_ratio(F.col("revenue"), F.col("total_items_sold")), digits)
+    return (
+        best.withColumn("unit_product_price", unit)
+        .withColumn(
+            "new_unit_product_price", scale_money(F.col("unit_product_price"), factor, digits)
+        )
+        .select(
+            "product_id",
+            "total_items_sold",
+            "total_registered_sales",
+            "unit_product_price",
+            "new_unit_product_price",
+        )
+        .orderBy(F.asc("total_items_sold"), F.asc("product_id"))
+    )
+
+
 def best_seller_discounts(
     orders: DataFrame,
     months: int = 6,
@@ -154,24 +205,23 @@ def best_seller_discounts(
     """Discounted unit prices for the ``k`` best-selling products of the last ``months``.
 
     Unit price is revenue / units rounded half-to-even (null when units are 0 or null); the
-    new price is the rounded unit price times ``factor``, rounded again. Chosen by units
-    descending (ties: lower product id) and presented by units ascending.
+    new price is the rounded unit price times ``factor``, rounded again.
     """
     recent = trailing_months(orders, months, latest)
     per_product = recent.groupBy("product_id").agg(
         F.sum("quantity").alias("total_items_sold"),
         F.count(F.lit(1)).alias("total_registered_sales"),
-        F.sum("total").alias("_revenue"),
+        F.sum("total").alias("revenue"),
     )
-    best = top_k(per_product, [F.desc_nulls_last("total_items_sold"), F.asc("product_id")], k)
-    unit = round_money(safe_ratio(F.col("_revenue"), F.col("total_items_sold")), digits)
+    return price_best_sellers(per_product, k, factor, digits)
+
+
+def distribution_from_counts(per_client: DataFrame) -> DataFrame:
+    """``(purchases_count, clients_count)`` from ``(client_id, purchases_count)``."""
     return (
-        best.withColumn("unit_product_price", unit)
-        .withColumn(
-            "new_unit_product_price", scale_money(F.col("unit_product_price"), factor, digits)
-        )
-        .drop("_revenue")
-        .orderBy(F.asc("total_items_sold"), F.asc("product_id"))
+        per_client.groupBy("purchases_count")
+        .agg(F.count("client_id").alias("clients_count"))
+        .orderBy(F.asc("clients_count"), F.asc("purchases_count"))
     )
 
 
@@ -182,11 +232,7 @@ def client_order_distribution(orders: DataFrame) -> DataFrame:
     Sorted by ``clients_count`` ascending.
     """
     per_client = orders.groupBy("client_id").agg(F.count(F.lit(1)).alias("purchases_count"))
-    return (
-        per_client.groupBy("purchases_count")
-        .agg(F.count("client_id").alias("clients_count"))
-        .orderBy(F.asc("clients_count"), F.asc("purchases_count"))
-    )
+    return distribution_from_counts(per_client)
 
 
 def daily_sales_summary(orders: DataFrame) -> DataFrame:

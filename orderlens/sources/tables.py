@@ -14,14 +14,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``.
 
-    Known tables are projected onto their declared column order, so downstream code never
-    depends on the physical column order of a file; Parquet keeps the projection pruned.
+    Known tables are read with their declared schema, so downstream code never depends on
+    the physical column order or on types inferred from a file.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
     schema = schemas.BY_TABLE.get(name)
-    if schema is not None:
-        df = df.select(*[f.name for f in schema.fields])
-    return df
+    if schema is None:
+        return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def client_orders(spark: SparkSession, data_dir: str) -> DataFrame:
