@@ -398,3 +398,110 @@ def orders_weekday_folders(spark, data_dir, output_root=None, run_id=None) -> Da
     """All orders written into one folder per weekday; rows per folder."""
     folder = _run_folder(spark, "orders_weekday_folders", output_root, run_id)
     return runs.orders_weekday_folders(spark, tables.client_orders(spark, data_dir), f"{folder}/orders")
+
+
+# ---------------------------------------------------------------- streams
+
+ORDERS_FILE = "client_orders.parquet"
+STOCK_FILE = "stock_orders.parquet"
+
+
+def _stream_setup(spark, job, data_dir, output_root, run_id):
+    from orderlens.sources import schemas
+    from orderlens.streaming.io import table_stream
+
+    folder = _run_folder(spark, job, output_root, run_id)
+    orders = table_stream(spark, data_dir, schemas.CLIENT_ORDERS, ORDERS_FILE)
+    return folder, orders
+
+
+def streaming_product_units(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Units per product kept current over orders arriving as a stream."""
+    from orderlens.streaming import io, reports
+
+    folder, orders = _stream_setup(spark, "streaming_product_units", data_dir, output_root, run_id)
+    io.run_available(reports.product_units(orders, f"{folder}/result", f"{folder}/_checkpoint"))
+    return io.read_latest(spark, f"{folder}/result", "product_id bigint, orders_count bigint")
+
+
+def streaming_hourly_spending(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Hourly mean, minimum and maximum order total over a stream of orders."""
+    from orderlens.streaming import io, reports
+
+    folder, orders = _stream_setup(spark, "streaming_hourly_spending", data_dir, output_root, run_id)
+    io.run_available(reports.hourly_spending(orders, f"{folder}/result", f"{folder}/_checkpoint"))
+    return io.read_latest(
+        spark,
+        f"{folder}/result",
+        "hour string, average_spending double, min_spending double, max_spending double",
+    )
+
+
+def streaming_top_products_by_weekday(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Ten products with most units per weekday, kept current over a stream."""
+    from orderlens.streaming import io, reports
+
+    folder, orders = _stream_setup(spark, "streaming_top_products_by_weekday", data_dir, output_root, run_id)
+    io.run_available(reports.top_products_by_weekday(orders, f"{folder}/result", f"{folder}/_checkpoint"))
+    return io.read_latest(spark, f"{folder}/result", "product_id bigint, weekday string, total_items bigint")
+
+
+def streaming_stock_balance(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Units bought against units sold per product from two streams."""
+    from orderlens.sources import schemas
+    from orderlens.streaming import io, reports
+
+    folder, orders = _stream_setup(spark, "streaming_stock_balance", data_dir, output_root, run_id)
+    stock = io.table_stream(spark, data_dir, schemas.STOCK_ORDERS, STOCK_FILE)
+    io.run_available(reports.stock_balance(stock, orders, f"{folder}/result", f"{folder}/_checkpoint"))
+    return io.read_latest(
+        spark, f"{folder}/result", "product_id bigint, total_bought bigint, total_sold bigint, is_valid boolean"
+    )
+
+
+def streaming_invalid_client_orders(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Orders with unknown clients, flagged as they arrive."""
+    from orderlens.streaming import io, reports
+
+    folder, orders = _stream_setup(spark, "streaming_invalid_client_orders", data_dir, output_root, run_id)
+    registry = tables.client_registry(spark, data_dir)
+    io.run_available(
+        reports.invalid_client_orders(orders, registry, f"{folder}/result", f"{folder}/_checkpoint")
+    )
+    return spark.read.schema("invalid_client_id bigint, order_id string").parquet(f"{folder}/result")
+
+
+def streaming_distinct_orders(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Each order id emitted once from a stream of orders."""
+    from orderlens.sources import schemas
+    from orderlens.streaming import io, reports
+
+    folder, orders = _stream_setup(spark, "streaming_distinct_orders", data_dir, output_root, run_id)
+    io.run_available(reports.distinct_orders(orders, f"{folder}/result", f"{folder}/_checkpoint"))
+    return spark.read.schema(schemas.CLIENT_ORDERS).parquet(f"{folder}/result")
+
+
+def streaming_orders_ingest(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Orders validated into a clean table and a quarantine as they arrive."""
+    from orderlens.sources import schemas
+    from orderlens.streaming import io, reports
+
+    folder, orders = _stream_setup(spark, "streaming_orders_ingest", data_dir, output_root, run_id)
+    io.run_available(reports.ingest_orders(orders, folder, f"{folder}/_checkpoint"))
+    clean = io.read_all_batches(spark, f"{folder}/clean", schemas.VALIDATED_ORDERS)
+    quarantine = io.read_all_batches(spark, f"{folder}/quarantine", schemas.VALIDATED_ORDERS)
+    return clean.unionByName(quarantine)
+
+
+def streaming_client_spend_upsert(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Client totals table upserted from each batch of arriving orders."""
+    from orderlens.streaming import io, reports
+
+    folder, orders = _stream_setup(spark, "streaming_client_spend_upsert", data_dir, output_root, run_id)
+    io.run_available(reports.client_spend_upsert(spark, orders, f"{folder}/table", f"{folder}/_checkpoint"))
+    return io.read_latest(
+        spark,
+        f"{folder}/table",
+        "client_id bigint, orders bigint, units bigint, spend double, "
+        "first_order timestamp_ntz, last_order timestamp_ntz",
+    )
