@@ -1,6 +1,6 @@
 """Column expressions used across the jobs. All are built-in Spark expressions."""
 
-from orderlens.functions.money import round_money, safe_ratio
+from orderlens.functions.money import exact, round_money, safe_ratio, scale_money
 from orderlens.functions.timeparts import (
     LOCAL_DATETIME_PATTERN,
     hour_label,
@@ -12,6 +12,8 @@ from orderlens.functions.timeparts import (
 )
 
 __all__ = [
+    "exact",
+    "scale_money",
     "LOCAL_DATETIME_PATTERN",
     "hour_label",
     "minus_months",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import month_start, parse_local_datetime, round_money
+from orderlens.functions import exact, month_start, parse_local_datetime, round_money
 from orderlens.operators.ranking import top_k, top_k_per_group
 from orderlens.operators.relational import normalized_text, orphans, reconcile
 
@@ -22,7 +22,7 @@ def best_clients(orders: DataFrame, registry: DataFrame, k: int = 10, digits: in
     """
     per_client = orders.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        round_money(F.sum("total"), digits).alias("total_amount"),
+        round_money(F.sum(exact("total")), digits).alias("total_amount"),
         F.sum("quantity").alias("total_products"),
     )
     best = top_k(

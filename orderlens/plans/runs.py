@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from orderlens.functions import (
+    exact,
     hour_label,
     minus_months,
     month_name,
@@ -116,12 +117,12 @@ def sales_totals(orders: DataFrame, cutoff) -> DataFrame:
     is_recent = F.coalesce(F.col("_recent"), F.lit(False))
     return rows.groupingSets([["hour"], ["product_id"], ["client_id"]], "hour", "product_id", "client_id").agg(
         F.grouping_id().alias("_set"),
-        F.avg("total").alias("_avg_total"),
+        F.avg(exact("total")).alias("_avg_total"),
         F.min("total").alias("min_spending"),
         F.max("total").alias("max_spending"),
         F.sum(F.when(is_recent, F.col("quantity"))).alias("total_items_sold"),
         F.count(F.when(is_recent, F.lit(1))).alias("total_registered_sales"),
-        F.sum(F.when(is_recent, F.col("total"))).alias("revenue"),
+        F.sum(F.when(is_recent, exact("total"))).alias("revenue"),
         F.count(F.lit(1)).alias("purchases_count"),
     )
 

@@ -21,9 +21,10 @@ from orderlens.functions import (
     parse_local_datetime,
     round_money,
     safe_ratio,
+    scale_money,
     weekday_name,
 )
-from orderlens.functions.money import scale_money
+from orderlens.functions.money import exact
 from orderlens.operators.ranking import top_k, top_k_per_group
 
 
@@ -139,7 +140,7 @@ def hourly_spending(orders: DataFrame, digits: int = 2) -> DataFrame:
         orders.select(hour_label(ts).alias("hour"), "total")
         .groupBy("hour")
         .agg(
-            round_money(F.avg("total"), digits).alias("average_spending"),
+            round_money(F.avg(exact("total")), digits).alias("average_spending"),
             F.min("total").alias("min_spending"),
             F.max("total").alias("max_spending"),
         )
@@ -173,16 +174,15 @@ def price_best_sellers(
 ) -> DataFrame:
     """Discount prices for the ``k`` products with most units.
 
-    Takes ``(product_id, total_items_sold, total_registered_sales, revenue)``. Chosen by units
-    descending (ties: lower product id), presented by units ascending.
+    Takes ``(product_id, total_items_sold, total_registered_sales, revenue)`` with revenue as
+    an exact decimal. Chosen by units descending (ties: lower product id), presented by units
+    ascending.
     """
     best = top_k(per_product, [F.desc_nulls_last("total_items_sold"), F.asc("product_id")], k)
-    unit = round_money(safe_ratio(F.col("revenue"), F.col("total_items_sold")), digits)
+    unit = F.bround(safe_ratio(F.col("revenue"), F.col("total_items_sold")), digits)
     return (
-        best.withColumn("unit_product_price", unit)
-        .withColumn(
-            "new_unit_product_price", scale_money(F.col("unit_product_price"), factor, digits)
-        )
+        best.withColumn("new_unit_product_price", scale_money(unit, factor, digits))
+        .withColumn("unit_product_price", unit.cast("double"))
         .select(
             "product_id",
             "total_items_sold",
@@ -211,7 +211,7 @@ def best_seller_discounts(
     per_product = recent.groupBy("product_id").agg(
         F.sum("quantity").alias("total_items_sold"),
         F.count(F.lit(1)).alias("total_registered_sales"),
-        F.sum("total").alias("revenue"),
+        F.sum(exact("total")).alias("revenue"),
     )
     return price_best_sellers(per_product, k, factor, digits)
 
@@ -294,13 +294,13 @@ def weekday_hour_activity(orders: DataFrame) -> DataFrame:
 def product_price_list(orders: DataFrame, factor: float = 0.9, digits: int = 2) -> DataFrame:
     """Average unit price per product over all orders, and the price after the discount."""
     per_product = orders.groupBy("product_id").agg(
-        F.sum("quantity").alias("units"), F.sum("total").alias("_revenue")
+        F.sum("quantity").alias("units"), F.sum(exact("total")).alias("_revenue")
     )
-    unit = round_money(safe_ratio(F.col("_revenue"), F.col("units")), digits)
+    unit = F.bround(safe_ratio(F.col("_revenue"), F.col("units")), digits)
     return per_product.select(
         "product_id",
         "units",
-        unit.alias("unit_price"),
+        unit.cast("double").alias("unit_price"),
         scale_money(unit, factor, digits).alias("discounted_price"),
     )
 

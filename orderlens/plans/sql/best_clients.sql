@@ -1,7 +1,7 @@
 -- Ten clients with the highest rounded spend, ranked before joining to the registry.
 WITH per_client AS (
   SELECT client_id, COUNT(*) AS total_transactions,
-         CAST(round_even(CAST(SUM(total) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS total_amount,
+         CAST(round_even(SUM(CAST(total AS DECIMAL(38, 10))), 2) AS DOUBLE) AS total_amount,
          CAST(SUM(quantity) AS BIGINT) AS total_products
   FROM client_orders GROUP BY client_id
 ),

@@ -5,7 +5,7 @@ recent AS (
 ),
 per_product AS (
   SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS total_items_sold,
-         COUNT(*) AS total_registered_sales, SUM(total) AS revenue
+         COUNT(*) AS total_registered_sales, SUM(CAST(total AS DECIMAL(38, 10))) AS revenue
   FROM recent GROUP BY product_id
 ),
 best AS (

@@ -1,6 +1,6 @@
 -- Average unit price per product and its 10% discounted price, half-even to cents.
 WITH per_product AS (
-  SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units, SUM(total) AS revenue
+  SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units, SUM(CAST(total AS DECIMAL(38, 10))) AS revenue
   FROM client_orders GROUP BY product_id
 ),
 priced AS (

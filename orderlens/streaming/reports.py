@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.functions import hour_label, parse_local_datetime, round_money, weekday_name
+from orderlens.functions import exact, hour_label, parse_local_datetime, round_money, weekday_name
 from orderlens.plans import integrity, sales
 from orderlens.streaming.io import publish_each_batch
 
@@ -30,7 +30,7 @@ def hourly_spending(orders: DataFrame, out: str, checkpoint: str, available_now:
         orders.select(hour_label(ts).alias("hour"), "total")
         .groupBy("hour")
         .agg(
-            F.avg("total").alias("_avg"),
+            F.avg(exact("total")).alias("_avg"),
             F.min("total").alias("min_spending"),
             F.max("total").alias("max_spending"),
         )
