@@ -346,7 +346,10 @@ def hot_product_share(orders: DataFrame, k: int = 20) -> DataFrame:
 
 
 def client_spend_summary(orders: DataFrame) -> DataFrame:
-    """Lifetime orders, units, spend and first and last valid order time per known client id."""
+    """Lifetime orders, units, spend and first and last valid order time per known client id.
+
+    Spend is summed exactly, so the same orders give the same total however they are batched.
+    """
     return (
         with_order_ts(orders)
         .where(F.col("client_id").isNotNull())
@@ -354,7 +357,7 @@ def client_spend_summary(orders: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum("quantity").alias("units"),
-            F.sum("total").alias("spend"),
+            F.sum(exact("total")).cast("double").alias("spend"),
             F.min("order_ts").alias("first_order"),
             F.max("order_ts").alias("last_order"),
         )

@@ -162,13 +162,14 @@ def client_spend_upsert(
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum("quantity").alias("units"),
-            F.sum("total").alias("spend"),
+            F.sum(exact("total")).alias("spend"),
             F.min("order_ts").alias("first_order"),
             F.max("order_ts").alias("last_order"),
         )
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("spend", F.col("spend").cast("double"))
         target = batch_folder(out, batch_id)
         previous = [p for p in published_batches(spark, out) if p.rstrip("/").split("/")[-1] < target.split("/")[-1]]
         if previous:
