@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+import tempfile
+
 from orderlens import catalog
-from orderlens.plans import integrity, sales
+from orderlens.plans import integrity, matrices, runs, sales
 from orderlens.sources import tables
 from tests.helpers import SQL_DIR, assert_same_rows
 
@@ -15,7 +17,17 @@ def _library_job(name):
     direct = {
         "product_units_ranking": lambda s, d: sales.product_units_ranking(tables.client_orders(s, d)),
         "orders_validated": lambda s, d: integrity.orders_validated(tables.client_orders(s, d)),
-        "first_shard_scan": None,  # needs sharded JSON Lines input; covered in test_io
+        "first_shard_scan": None,  # needs sharded JSON Lines input; covered in test_layout_io
+        "matrix_product": lambda s, d: matrices.matrix_product(
+            tables.matrix_left(s, d), tables.matrix_right(s, d)
+        ),
+        "order_integrity_run": lambda s, d: runs.order_integrity_run(
+            s,
+            tables.client_orders(s, d),
+            tables.stock_orders(s, d),
+            tables.client_registry(s, d),
+            tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/integrity",
+        ),
     }
     if name in direct:
         return direct[name]
