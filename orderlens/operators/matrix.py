@@ -122,28 +122,26 @@ def to_wide(
     index_name: str = "index",
     value_prefix: str | None = None,
 ) -> DataFrame:
-    """Pivot entries to one row per index ``0 .. n_rows-1``, zero-filled, ordered by index.
+    """Pivot entries to one row per index ``0 .. n_rows-1``, zero-filled.
 
     Values land in one ``array<double>`` column ``values``, or, with ``value_prefix``, in
-    columns ``{prefix}0 .. {prefix}{n_cols-1}``. Equal coordinates add up. Indices without
-    entries come from ``spark.range``, generated on the executors.
+    columns ``{prefix}0 .. {prefix}{n_cols-1}``. Equal coordinates add up. Every index from
+    ``spark.range`` joins the pivot input as an empty entry, so rows without entries appear
+    from the same single shuffle, with no join. Rows are not sorted; writers sort when the
+    output must be ordered.
     """
     spark = entries.sparkSession
-    pivoted = (
-        entries.groupBy("i").pivot("j", list(range(n_cols))).agg(F.sum("v"))
-        if n_cols
-        else entries.select("i").distinct()
+    every_index = spark.range(n_rows).select(
+        F.col("id").alias("i"), F.lit(None).cast("bigint").alias("j"), F.lit(None).cast("double").alias("v")
     )
-    all_rows = spark.range(n_rows).select(F.col("id").alias("i"))
-    full = all_rows.join(pivoted, "i", "left")
-    cells = [F.coalesce(F.col(f"`{j}`"), F.lit(0.0)) for j in range(n_cols)]
+    cells = entries.select("i", "j", "v").unionByName(every_index)
+    pivoted = cells.groupBy("i").pivot("j", list(range(n_cols))).agg(F.sum("v"))
+    values = [F.coalesce(F.col(f"`{j}`"), F.lit(0.0)) for j in range(n_cols)]
     if value_prefix is None:
-        out = full.select(F.col("i").alias(index_name), F.array(*cells).alias("values"))
-    else:
-        out = full.select(
-            F.col("i").alias(index_name), *[c.alias(f"{value_prefix}{j}") for j, c in enumerate(cells)]
-        )
-    return out.orderBy(index_name)
+        return pivoted.select(F.col("i").alias(index_name), F.array(*values).alias("values"))
+    return pivoted.select(
+        F.col("i").alias(index_name), *[c.alias(f"{value_prefix}{j}") for j, c in enumerate(values)]
+    )
 
 
 def _partial_gram(cols: list[str]):
