@@ -351,9 +351,10 @@ def profiles_json_roundtrip(spark, data_dir, output_root=None, run_id=None) -> D
 # ---------------------------------------------------------------- layouts
 
 
-def partition_size_profile(spark, data_dir) -> DataFrame:
-    """Rows per partition of client orders under five layouts."""
-    return layouts.partition_size_profile(tables.client_orders(spark, data_dir))
+def partition_size_profile(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Rows per partition of client orders under five layouts; one CSV report per layout."""
+    folder = _run_folder(spark, "partition_size_profile", output_root, run_id)
+    return layouts.write_layout_reports(tables.client_orders(spark, data_dir), folder)
 
 
 def client_range_layout_check(spark, data_dir) -> DataFrame:

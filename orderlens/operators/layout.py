@@ -49,19 +49,27 @@ def rows_per_partition(df: DataFrame) -> DataFrame:
     )
 
 
-def keys_split_across_partitions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values (null counted as a value) found in more than one partition of ``df``."""
-    tagged = df.select(*keys, F.spark_partition_id().alias("_pid")).distinct()
-    return tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("partitions")).where(
+def key_placement(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(partition, *keys, rows)``: where each key value sits, one row per partition and key.
+
+    Computed in the stage that reads the laid-out partitions, with partial aggregation, so
+    the shuffle carries one row per (partition, key) rather than per input row.
+    """
+    return df.groupBy(F.spark_partition_id().alias("partition"), *keys).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def keys_split_across_partitions(placement: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values (null counted as a value) found in more than one partition."""
+    return placement.groupBy(*keys).agg(F.count(F.lit(1)).alias("partitions")).where(
         F.col("partitions") > 1
     )
 
 
-def partition_key_ranges(df: DataFrame, key: str) -> DataFrame:
+def partition_key_ranges(placement: DataFrame, key: str) -> DataFrame:
     """``(partition, lo, hi)``: the smallest and largest non-null key of each partition."""
-    return df.groupBy(F.spark_partition_id().alias("partition")).agg(
-        F.min(key).alias("lo"), F.max(key).alias("hi")
-    )
+    return placement.groupBy("partition").agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
 
 
 def count_overlapping_ranges(ranges: DataFrame) -> Column:

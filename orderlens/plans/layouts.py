@@ -53,8 +53,9 @@ def client_range_layout_check(orders: DataFrame, n: int = LAYOUT_PARTITIONS) ->
     """Range-partition by client and check that no client spans partitions or ranges overlap."""
     laid = lay.layout(orders, n, range_by=["client_id"])
     sizes = lay.rows_per_partition(laid)
-    split = lay.keys_split_across_partitions(laid, ["client_id"])
-    overlaps = lay.count_overlapping_ranges(lay.partition_key_ranges(laid, "client_id"))
+    placement = files.checkpointed(lay.key_placement(laid, ["client_id"]))
+    split = lay.keys_split_across_partitions(placement, ["client_id"])
+    overlaps = lay.count_overlapping_ranges(lay.partition_key_ranges(placement, "client_id"))
     return sizes.agg(
         F.count(F.lit(1)).cast("int").alias("partitions"),
         F.sum("partition_size").cast("bigint").alias("total_rows"),
@@ -70,7 +71,7 @@ def product_month_range_layout_check(orders: DataFrame, n: int = LAYOUT_PARTITIO
     """Range-partition by (product, month name) and check that each pair stays together."""
     laid = lay.layout(with_month(orders), n, range_by=["product_id", "month"])
     sizes = lay.rows_per_partition(laid)
-    split = lay.keys_split_across_partitions(laid, ["product_id", "month"])
+    split = lay.keys_split_across_partitions(lay.key_placement(laid, ["product_id", "month"]), ["product_id", "month"])
     return sizes.agg(
         F.count(F.lit(1)).cast("int").alias("partitions"),
         F.sum("partition_size").cast("bigint").alias("total_rows"),
@@ -78,15 +79,26 @@ def product_month_range_layout_check(orders: DataFrame, n: int = LAYOUT_PARTITIO
 
 
 def write_layout_reports(orders: DataFrame, folder: str, n: int = LAYOUT_PARTITIONS) -> DataFrame:
-    """Write one header CSV per layout, sizes descending; return ``(output, rows)``."""
+    """Write one header CSV of partition sizes per layout, largest first; return the profile."""
     profile = files.checkpointed(partition_size_profile(orders, n))
-    names = list(order_layouts(orders, n))
-    for name in names:
+    for name in order_layouts(orders, n):
         report = profile.where(F.col("layout") == name).select("partition_size").orderBy(
             F.desc("partition_size")
         )
         files.write_csv(report, f"{folder}/{name}", single_file=True)
-    return profile.groupBy(F.col("layout").alias("output")).agg(F.count(F.lit(1)).alias("rows"))
+    return profile
+
+
+def layout_report_rows(spark: SparkSession, folder: str, n: int = LAYOUT_PARTITIONS) -> DataFrame:
+    """``(output, rows)``: data rows found in each written layout report."""
+    parts = []
+    for name in ("scan", "range_id", f"round_robin_{n}", f"range_client_{n}", f"range_product_month_{n}"):
+        back = files.read_csv(spark, f"{folder}/{name}", schema="partition_size int", header=True)
+        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def stock_export_layout(

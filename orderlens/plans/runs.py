@@ -221,7 +221,8 @@ def layout_study_run(
     A layout report has one row per partition; an export's rows are the data rows written.
     """
     storage.claim_run_folder(spark, folder)
-    layout_rows = layouts.write_layout_reports(orders, f"{folder}/layouts")
+    layouts.write_layout_reports(orders, f"{folder}/layouts")
+    layout_rows = layouts.layout_report_rows(spark, f"{folder}/layouts")
     exports = layouts.stock_export_layout(spark, stock, f"{folder}/exports")
     export_rows = exports.select(
         F.concat(F.lit("export_"), F.col("requested_files").cast("string")).alias("output"),
@@ -299,16 +300,18 @@ def first_shard_scan(spark: SparkSession, orders_dir: str) -> DataFrame:
 def ingest_orders(spark: SparkSession, orders_dir: str, folder: str) -> DataFrame:
     """Validate ``*.jsonl.gz`` orders read with the declared schema.
 
-    Clean rows go to a Parquet table and rows with a problem to a quarantine folder. Returns
-    both, read back, as one validated table; counts per problem come from
-    :func:`problem_counts`.
+    Clean rows go to a Parquet table, rows with a problem to a quarantine folder, and the
+    counts per problem to a header CSV report. Returns clean and quarantined rows, read back,
+    as one validated table.
     """
     storage.claim_run_folder(spark, folder)
     validated = integrity.orders_validated(files.read_jsonl(spark, orders_dir, schemas.CLIENT_ORDERS))
     staged = files.checkpointed(validated)
     staged.where(F.col("problem").isNull()).write.mode("errorifexists").parquet(f"{folder}/clean")
     staged.where(F.col("problem").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return spark.read.schema(schemas.VALIDATED_ORDERS).parquet(f"{folder}/clean", f"{folder}/quarantine")
+    written = spark.read.schema(schemas.VALIDATED_ORDERS).parquet(f"{folder}/clean", f"{folder}/quarantine")
+    files.write_csv(problem_counts(written), f"{folder}/problem_counts", single_file=True)
+    return written
 
 
 def problem_counts(validated: DataFrame) -> DataFrame:
