@@ -45,7 +45,7 @@ def _grouped_report(
 ) -> DataFrame:
     done = files.checkpointed(result)
     folder = _run_folder(spark, job, output_root, run_id)
-    files.write_by_group(done, f"{folder}/{job}", label)
+    files.write_by_group(done, f"{folder}/{job}", label, cluster=True)
     return done
 
 

@@ -189,11 +189,13 @@ def dominant_eigenpair(sym: DataFrame, squarings: int = 12) -> DataFrame:
     m = sym.select("i", "j", "v")
     n = row_count(m)
     for _ in range(squarings):
-        sq = multiply(m, m, right_entries=n * n)
+        # Materialize the product once; its scale is then read from the stored copy and the
+        # division folds into the next product's projection.
+        sq = multiply(m, m, right_entries=n * n).checkpoint()
         scale = sq.agg(F.max(F.abs("v"))).first()[0]
         if not scale:
             break
-        m = sq.select("i", "j", (F.col("v") / F.lit(scale)).alias("v")).checkpoint()
+        m = sq.select("i", "j", (F.col("v") / F.lit(scale)).alias("v"))
     pick = m.where(F.col("i") == F.col("j")).orderBy(F.desc("v"), "j").first()
     if pick is None:
         raise ValueError("matrix has no diagonal entries")

@@ -94,7 +94,7 @@ def calendar_rankings_run(spark: SparkSession, orders: DataFrame, folder: str) -
     parts = []
     for name, ranking in calendar_rankings(orders).items():
         label = "weekday" if "weekday" in name else "month"
-        path = files.write_by_group(ranking, f"{folder}/{name}", label)
+        path = files.write_by_group(ranking, f"{folder}/{name}", label, cluster=True)
         parts.append(files.rows_per_label(spark, path, label).select(F.lit(name).alias("ranking"), "label", "rows"))
     return files.checkpointed(_manifest(parts))
 

@@ -100,16 +100,20 @@ def group_folder_column(column: str) -> str:
 
 
 def write_by_group(
-    df: DataFrame, path: str, column: str, mode: str = "errorifexists"
+    df: DataFrame, path: str, column: str, mode: str = "errorifexists", cluster: bool = False
 ) -> str:
     """Write header CSV into one ``by_<column>=<label>`` folder per label.
 
     The label column stays inside the files as well: the folder key is a copy, so files are
-    complete on their own while readers can still prune folders by label. Rows are clustered
-    by label first, so each label gets as few files as the data allows.
+    complete on their own while readers can still prune folders by label. With ``cluster``
+    the rows of a label are first gathered into one task, giving one file per label; use it
+    for small results only, since a label's rows then go through a single task. Without it
+    every task writes its own rows, so a large table keeps its parallelism.
     """
     key = group_folder_column(column)
-    out = df.withColumn(key, F.col(column)).repartition(key)
+    out = df.withColumn(key, F.col(column))
+    if cluster:
+        out = out.repartition(key)
     out.write.mode(mode).options(**_CSV_WRITE_OPTIONS).partitionBy(key).csv(path)
     return path
 
