@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB on the sf0.01 tables and on the odd tables."""
+"""Every job with expected-result SQL matches DuckDB on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
