@@ -139,6 +139,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Used before a result is both written and returned, so it is computed once, and later
     stages never recompute it after an executor is lost.
     """
+    from orderlens.sources.storage import shared_root
+
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
