@@ -12,19 +12,23 @@ from orderlens.operators.relational import normalized_text, orphans, reconcile
 REGISTRY_DETAILS = ["name", "gender", "country", "registration_date"]
 
 
-def best_clients(orders: DataFrame, registry: DataFrame, k: int = 10, digits: int = 2) -> DataFrame:
-    """The ``k`` clients with the highest rounded spend, joined to their registry details.
+def client_totals(orders: DataFrame, digits: int = 2) -> DataFrame:
+    """``(client_id, total_transactions, total_amount, total_products)``; null client is a group."""
+    return orders.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        round_money(F.sum(exact("total")), digits).alias("total_amount"),
+        F.sum("quantity").alias("total_products"),
+    )
+
+
+def rank_best_clients(per_client: DataFrame, registry: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best of :func:`client_totals`, joined to their registry details.
 
     The ranking is by rounded spend descending, then fewer transactions, then client id. It
     happens before the join, so a top client missing from the registry leaves fewer than ``k``
     rows and a repeated registry id gives several. The ranked side has at most ``k`` rows, so
     it is broadcast.
     """
-    per_client = orders.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        round_money(F.sum(exact("total")), digits).alias("total_amount"),
-        F.sum("quantity").alias("total_products"),
-    )
     best = top_k(
         per_client,
         [
@@ -44,6 +48,11 @@ def best_clients(orders: DataFrame, registry: DataFrame, k: int = 10, digits: in
     ).orderBy(F.desc_nulls_last("total_amount"), F.asc("total_transactions"), F.asc("client_id"))
 
 
+def best_clients(orders: DataFrame, registry: DataFrame, k: int = 10, digits: int = 2) -> DataFrame:
+    """The ``k`` clients with the highest rounded spend, joined to their registry details."""
+    return rank_best_clients(client_totals(orders, digits), registry, k)
+
+
 def invalid_client_orders(orders: DataFrame, registry: DataFrame) -> DataFrame:
     """Every order row whose client id is null or unknown to the registry (not deduplicated)."""
     return orphans(orders, registry, "client_id", "id").select(

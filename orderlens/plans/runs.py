@@ -20,6 +20,7 @@ from orderlens.functions import (
     round_money,
     weekday_name,
 )
+from orderlens.operators.relational import reconcile
 from orderlens.plans import integrity, layouts, sales
 from orderlens.sources import files, schemas, storage
 
@@ -171,6 +172,24 @@ def sales_insights_run(spark: SparkSession, orders: DataFrame, folder: str) -> D
 # ---------------------------------------------------------------- integrity
 
 
+def integrity_totals(orders: DataFrame, digits: int = 2) -> DataFrame:
+    """Per-client totals, per-product units and (client, order id) row counts from one scan.
+
+    One grouping-sets aggregate computes the three groupings together; ``_set`` tells them
+    apart (grouping_id bits are client_id, product_id, id; 0 marks a grouped column, so 3 is
+    per client, 5 per product and 2 per client and order id). Exact repeats of an order are
+    kept as a row count.
+    """
+    return orders.groupingSets(
+        [["client_id"], ["product_id"], ["client_id", "id"]], "client_id", "product_id", "id"
+    ).agg(
+        F.grouping_id().alias("_set"),
+        F.count(F.lit(1)).alias("rows"),
+        round_money(F.sum(exact("total")), digits).alias("amount"),
+        F.sum("quantity").alias("units"),
+    )
+
+
 def order_integrity_run(
     spark: SparkSession,
     orders: DataFrame,
@@ -180,25 +199,48 @@ def order_integrity_run(
 ) -> DataFrame:
     """Write best clients, unknown-client orders and stock checks; report ``(report, rows)``.
 
-    Each input is read once: the orders feed two aggregates and a row-level anti join, so its
-    projection is persisted (memory, then disk) for the run and released at the end.
+    Each input is read once. The orders' aggregate (:func:`integrity_totals`) is persisted for
+    the run, memory first and then disk, and released at the end; lost blocks are recomputed
+    from the scan. Unknown-client orders come back from the per-order counts, one row per
+    original row.
     """
     storage.claim_run_folder(spark, folder)
-    used = orders.select("id", "client_id", "product_id", "quantity", "total").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    totals = integrity_totals(orders).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        per_client = totals.where(F.col("_set") == 3).select(
+            "client_id",
+            F.col("rows").alias("total_transactions"),
+            F.col("amount").alias("total_amount"),
+            F.col("units").alias("total_products"),
+        )
+        sold = totals.where((F.col("_set") == 5) & F.col("product_id").isNotNull()).select(
+            "product_id", F.col("units").alias("total_sold")
+        )
+        bought = (
+            stock.where(F.col("product_id").isNotNull())
+            .groupBy("product_id")
+            .agg(F.sum("quantity").alias("total_bought"))
+        )
+        keys = totals.where(F.col("_set") == 2).select("client_id", "id", "rows")
+        invalid = (
+            integrity.orphans(keys, registry, "client_id", "id")
+            .select("client_id", "id", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int"))))
+            .select(F.col("client_id").alias("invalid_client_id"), F.col("id").alias("order_id"))
+        )
         reports = {
-            "best_clients": (integrity.best_clients(used, registry), True),
-            "invalid_client_orders": (integrity.invalid_client_orders(used, registry), False),
-            "stock_reconciliation": (integrity.stock_reconciliation(stock, used), False),
+            "best_clients": (integrity.rank_best_clients(per_client, registry), True),
+            "invalid_client_orders": (invalid, False),
+            "stock_reconciliation": (reconcile(bought, sold, "product_id", "inner"), False),
         }
         parts = []
         for name, (report, single) in reports.items():
             path = files.write_csv(report, f"{folder}/{name}", single_file=single)
             parts.append(_rows_written(spark, path, report.schema, "report", name))
         recon = files.read_csv(
-            spark, f"{folder}/stock_reconciliation", schema=reports["stock_reconciliation"][0].schema, header=True
+            spark,
+            f"{folder}/stock_reconciliation",
+            schema=reports["stock_reconciliation"][0].schema,
+            header=True,
         )
         parts.append(
             recon.agg(F.count(F.when(~F.col("is_valid"), F.lit(1))).alias("rows")).select(
@@ -207,7 +249,7 @@ def order_integrity_run(
         )
         return files.checkpointed(_manifest(parts))
     finally:
-        used.unpersist()
+        totals.unpersist()
 
 
 # ---------------------------------------------------------------- layout study
