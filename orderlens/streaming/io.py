@@ -35,18 +35,47 @@ def batch_folder(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id:012d}"
 
 
-def publish_each_batch(out: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote itself (used only for superseded batch versions)."""
+    fs, hpath = storage._fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
+class BatchPublisher:
     """A ``foreachBatch`` function writing each batch's (transformed) output to its own folder.
 
     The folder is named after the batch id and overwritten, so a batch replayed after a
-    restart replaces its own earlier attempt instead of adding to it.
+    restart replaces its own earlier attempt instead of adding to it. With ``keep``, folders
+    that this publisher wrote earlier in the same run are removed once ``keep`` newer ones
+    exist, so a long-running stream holds a bounded number of versions; folders from other
+    runs are never touched.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        result = transform(batch) if transform else batch
-        result.write.mode("overwrite").parquet(batch_folder(out, batch_id))
-
-    return write
+    def __init__(
+        self,
+        out: str,
+        transform: Callable[[DataFrame], DataFrame] | None = None,
+        keep: int | None = 2,
+    ):
+        self.out = out
+        self.transform = transform
+        self.keep = keep
+        self.written: list[str] = []
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        result = self.transform(batch) if self.transform else batch
+        target = batch_folder(self.out, batch_id)
+        result.write.mode("overwrite").parquet(target)
+        if target not in self.written:
+            self.written.append(target)
+        if self.keep:
+            while len(self.written) > self.keep:
+                remove_own(batch.sparkSession, self.written.pop(0))
+
+
+def publish_each_batch(out: str, transform: Callable[[DataFrame], DataFrame] | None = None, keep: int | None = 2):
+    """See :class:`BatchPublisher`."""
+    return BatchPublisher(out, transform, keep)
 
 
 def published_batches(spark: SparkSession, out: str) -> list[str]:

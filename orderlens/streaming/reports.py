@@ -152,7 +152,7 @@ def client_spend_upsert(
     values of the clients it touched. The merge replaces those clients' rows in the previous
     table version and writes the next version, so replaying a batch gives the same table.
     """
-    from orderlens.streaming.io import batch_folder, published_batches
+    from orderlens.streaming.io import batch_folder, published_batches, remove_own
 
     ts = parse_local_datetime("timestamp")
     agg = (
@@ -168,6 +168,8 @@ def client_spend_upsert(
         )
     )
 
+    written: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("spend", F.col("spend").cast("double"))
         target = batch_folder(out, batch_id)
@@ -178,5 +180,10 @@ def client_spend_upsert(
         else:
             table = batch
         table.write.mode("overwrite").parquet(target)
+        # Keep this run's two newest versions; older ones it wrote are superseded.
+        if target not in written:
+            written.append(target)
+        while len(written) > 2:
+            remove_own(spark, written.pop(0))
 
     return _start(agg, merge, checkpoint, "update", available_now)

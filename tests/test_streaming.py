@@ -50,7 +50,10 @@ def test_product_units_survive_restart(spark, feed, out_dir):
     io.run_available(reports.product_units(_stream(spark, src), out, ck))
     _release(names, src, len(names))
     io.run_available(reports.product_units(_stream(spark, src), out, ck))
-    assert len(io.published_batches(spark, out)) >= 3
+    # At least three batches ran (one file per trigger, across a restart)...
+    assert len([c for c in os.listdir(f"{ck}/commits") if c.isdigit()]) >= 3
+    # ...and each run keeps only its two newest published versions.
+    assert 1 <= len(io.published_batches(spark, out)) <= 4
     got = io.read_latest(spark, out, "product_id bigint, orders_count bigint")
     assert _rows(got) == _rows(sales.product_units_ranking(orders))
 
