@@ -147,3 +147,11 @@ def test_header_matches_brute_force(spark, magic, w, h, m, sep, com, payload):
     row = spark.createDataFrame([(_b64(raw),)], "d string").select(header_metadata(F.col("d")).alias("m")).first()
     got = None if row.m is None else (row.m.magic, row.m.width, row.m.height, row.m.max_value)
     assert got == _python_header(raw)
+
+
+def test_fail_mode_raises_on_unreadable_header(spark):
+    good = spark.createDataFrame([(_b64(b"P6\n3 2\n255\n"),)], "d string")
+    assert good.select(header_metadata(F.col("d"), on_error="fail").alias("m")).first().m.width == 3
+    bad = spark.createDataFrame([(_b64(b"P4\n8 1\n"),)], "d string")
+    with pytest.raises(Exception, match="unreadable image header"):
+        bad.select(header_metadata(F.col("d"), on_error="fail").alias("m")).collect()

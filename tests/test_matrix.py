@@ -100,3 +100,16 @@ def test_csv_round_trip_keeps_every_cell(spark, sf001, out_dir):
     original = sorted((r[0], tuple(r[1:])) for r in left.collect())
     got = sorted((r["index"], tuple(r["values"])) for r in back.collect())
     assert got == original
+
+
+def test_block_product_for_large_operands_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    a = rng.integers(-4, 5, size=(7, 5)).astype(float)
+    b = rng.integers(-4, 5, size=(5, 6)).astype(float)
+    ea = mx.to_entries(wide(spark, [(i, *a[i]) for i in range(7)]))
+    eb = mx.to_entries(wide(spark, [(i, *b[i]) for i in range(5)]))
+    got = np.zeros((7, 6))
+    # A bound of 0 entries sends the product through the block path.
+    for r in mx.multiply(ea, eb, broadcast_max_entries=0).collect():
+        got[r.i, r.j] += r.v
+    assert np.allclose(got, a @ b)
