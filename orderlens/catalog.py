@@ -150,6 +150,16 @@ def client_monthly_cohorts(spark, data_dir) -> DataFrame:
     return sales.client_monthly_cohorts(tables.client_orders(spark, data_dir))
 
 
+def monthly_revenue_growth(spark, data_dir) -> DataFrame:
+    """Order rows and revenue per calendar month with growth over the previous month."""
+    return sales.monthly_revenue_growth(tables.client_orders(spark, data_dir))
+
+
+def product_repeat_buyers(spark, data_dir) -> DataFrame:
+    """Per product, distinct buyers and those who bought it again in another month."""
+    return sales.product_repeat_buyers(tables.client_orders(spark, data_dir))
+
+
 def trailing_months_orders(spark, data_dir, months: int = 6) -> DataFrame:
     """Client orders of the last ``months`` calendar months of data."""
     return sales.trailing_months(tables.client_orders(spark, data_dir), months)

@@ -487,3 +487,48 @@ def client_monthly_cohorts(orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("cohort_size"))
     )
     return counts.join(sizes, "cohort").select("cohort", "offset", "active_clients", "cohort_size")
+
+
+def monthly_revenue_growth(orders: DataFrame) -> DataFrame:
+    """Order rows and revenue per calendar month, with growth over the previous month.
+
+    Months come from valid order times (years kept apart). ``growth`` is
+    ``(revenue - previous) / previous`` against the closest earlier month with orders; it is
+    null for the first month and when the previous revenue is zero or null. Revenue is summed
+    exactly. The window runs over one row per month, after the aggregation.
+    """
+    monthly = (
+        orders.select(month_start(parse_local_datetime("timestamp")).alias("month"), "total")
+        .where(F.col("month").isNotNull())
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("order_rows"), F.sum(exact("total")).alias("_revenue"))
+    )
+    previous = F.lag("_revenue").over(Window.orderBy("month"))
+    return monthly.select(
+        "month",
+        "order_rows",
+        F.col("_revenue").cast("double").alias("revenue"),
+        previous.cast("double").alias("previous_revenue"),
+        safe_ratio(F.col("_revenue") - previous, previous).cast("double").alias("growth"),
+    )
+
+
+def product_repeat_buyers(orders: DataFrame) -> DataFrame:
+    """Per product: distinct known buyers, buyers who came back in another month, and the rate.
+
+    A repeat buyer ordered the product in at least two different calendar months (valid order
+    times only; years kept apart). Works on distinct (product, client, month) triples, so a hot
+    product or client never puts its raw rows into one group.
+    """
+    triples = (
+        orders.select(
+            "product_id", "client_id", month_start(parse_local_datetime("timestamp")).alias("month")
+        )
+        .where(F.col("client_id").isNotNull() & F.col("month").isNotNull())
+        .distinct()
+    )
+    per_buyer = triples.groupBy("product_id", "client_id").agg(F.count(F.lit(1)).alias("months"))
+    return per_buyer.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("months") >= 2, F.lit(1))).alias("repeat_buyers"),
+    ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
