@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.money import exact, round_money
+
 
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose key matches no ``parent`` key; a null child key never matches.
@@ -61,3 +63,40 @@ def frequency_distribution(df: DataFrame, key: str) -> DataFrame:
 def normalized_text(c: Column) -> Column:
     """Text with surrounding Unicode white space removed and Unicode lower case applied."""
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+
+
+def enrich(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, broadcast_facts: bool = False) -> DataFrame:
+    """Inner join of ``facts`` to ``dim`` on differently named keys, dropping the dimension key.
+
+    Pass ``broadcast_facts=True`` only when ``facts`` has a proven small size (for example the
+    output of a top-k), so the dimension table is read in place without a shuffle.
+    """
+    right = F.broadcast(facts) if broadcast_facts else facts
+    joined = dim.join(right, dim[dim_key] == right[fact_key], "inner")
+    return joined.drop(dim[dim_key])
+
+
+def totals(df: DataFrame, key: str, value: str, name: str | None = None) -> DataFrame:
+    """Grouped sum of ``value`` per ``key`` (null when all values are null)."""
+    return df.groupBy(key).agg(F.sum(value).alias(name or f"total_{value}"))
+
+
+def summarize(df: DataFrame, keys: list[str], **measures: Column) -> DataFrame:
+    """Several aggregates over one or more keys, named by keyword."""
+    return df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
+
+
+def value_stats(df: DataFrame, key: str, value: str, digits: int | None = None) -> DataFrame:
+    """Mean, minimum and maximum of ``value`` per ``key``; the mean is exact and optionally
+    rounded half to even."""
+    mean = F.avg(exact(value))
+    return df.groupBy(key).agg(
+        (round_money(mean, digits) if digits is not None else mean.cast("double")).alias("mean"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+
+
+def global_max(df: DataFrame, expr: Column) -> Column:
+    """The whole-table maximum of ``expr``, as a scalar subquery for use in a later step."""
+    return df.agg(F.max(expr)).scalar()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import exact, month_start, parse_local_datetime, round_money
 from orderlens.operators.ranking import top_k, top_k_per_group
-from orderlens.operators.relational import normalized_text, orphans, reconcile
+from orderlens.operators.relational import enrich, normalized_text, orphans, reconcile
 
 REGISTRY_DETAILS = ["name", "gender", "country", "registration_date"]
 
@@ -38,7 +38,7 @@ def rank_best_clients(per_client: DataFrame, registry: DataFrame, k: int = 10) -
         ],
         k,
     )
-    joined = registry.join(F.broadcast(best), registry["id"] == best["client_id"], "inner")
+    joined = enrich(best, registry, "client_id", "id", broadcast_facts=True)
     return joined.select(
         "client_id",
         *REGISTRY_DETAILS,

@@ -26,6 +26,7 @@ from orderlens.functions import (
 )
 from orderlens.functions.money import exact
 from orderlens.operators.ranking import top_k, top_k_per_group
+from orderlens.operators.relational import global_max, totals, value_stats
 
 
 def with_order_ts(orders: DataFrame, name: str = "order_ts") -> DataFrame:
@@ -38,10 +39,8 @@ def product_units_ranking(orders: DataFrame) -> DataFrame:
     Null quantities are skipped, zero and negative corrections count as they are, and a
     product whose quantities are all null gets a null count, ranked last.
     """
-    return (
-        orders.groupBy("product_id")
-        .agg(F.sum("quantity").alias("orders_count"))
-        .orderBy(F.desc_nulls_last("orders_count"), F.asc("product_id"))
+    return totals(orders, "product_id", "quantity", "orders_count").orderBy(
+        F.desc_nulls_last("orders_count"), F.asc("product_id")
     )
 
 
@@ -136,21 +135,18 @@ def hourly_spending(orders: DataFrame, digits: int = 2) -> DataFrame:
     Rows with an invalid time form one group with a null hour. Sorted by mean, ascending.
     """
     ts = parse_local_datetime("timestamp")
-    return (
-        orders.select(hour_label(ts).alias("hour"), "total")
-        .groupBy("hour")
-        .agg(
-            round_money(F.avg(exact("total")), digits).alias("average_spending"),
-            F.min("total").alias("min_spending"),
-            F.max("total").alias("max_spending"),
-        )
-        .orderBy(F.asc("average_spending"), F.asc("hour"))
-    )
+    stats = value_stats(orders.select(hour_label(ts).alias("hour"), "total"), "hour", "total", digits)
+    return stats.select(
+        "hour",
+        F.col("mean").alias("average_spending"),
+        F.col("min").alias("min_spending"),
+        F.col("max").alias("max_spending"),
+    ).orderBy(F.asc("average_spending"), F.asc("hour"))
 
 
 def latest_order_time(orders: DataFrame) -> Column:
     """The latest valid order time, as a scalar subquery evaluated once per query."""
-    return orders.agg(F.max(parse_local_datetime("timestamp"))).scalar()
+    return global_max(orders, parse_local_datetime("timestamp"))
 
 
 def trailing_months(

@@ -52,6 +52,11 @@ def read_csv(
     return reader.option("inferSchema", "true").csv(path)
 
 
+def run_path(path: str, run_id: str | None) -> str:
+    """``path/run_id`` when a run label is given, so runs stay apart; else ``path``."""
+    return f"{path.rstrip('/')}/{run_id}" if run_id else path
+
+
 def _single(df: DataFrame, single_file: bool) -> DataFrame:
     # coalesce(1) merges partitions in order without a shuffle, so a sorted input stays sorted.
     return df.coalesce(1) if single_file else df
@@ -63,13 +68,18 @@ def write_json(
     single_file: bool = False,
     mode: str = "errorifexists",
     compression: str | None = None,
+    run_id: str | None = None,
 ) -> str:
-    """Write JSON Lines; in parallel unless ``single_file`` (for small, ordered results)."""
+    """Write JSON Lines; in parallel unless ``single_file`` (for small, ordered results).
+
+    With ``run_id`` the files go to ``path/run_id``; the default mode refuses an existing path.
+    """
+    target = run_path(path, run_id)
     writer = _single(df, single_file).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
-    writer.json(path)
-    return path
+    writer.json(target)
+    return target
 
 
 def write_csv(
@@ -79,12 +89,15 @@ def write_csv(
     single_file: bool = False,
     partitions: int | None = None,
     mode: str = "errorifexists",
+    run_id: str | None = None,
 ) -> str:
     """Write comma-separated text.
 
     ``partitions=n`` spreads the rows without a key over ``n`` tasks, so at most ``n`` files;
     ``n <= 0`` or ``None`` keeps the current layout. ``single_file`` writes one ordered file.
+    With ``run_id`` the files go to ``path/run_id``; the default mode refuses an existing path.
     """
+    path = run_path(path, run_id)
     out = df
     if partitions is not None and partitions > 0:
         out = out.repartition(partitions)
@@ -100,7 +113,12 @@ def group_folder_column(column: str) -> str:
 
 
 def write_by_group(
-    df: DataFrame, path: str, column: str, mode: str = "errorifexists", cluster: bool = False
+    df: DataFrame,
+    path: str,
+    column: str,
+    mode: str = "errorifexists",
+    cluster: bool = False,
+    run_id: str | None = None,
 ) -> str:
     """Write header CSV into one ``by_<column>=<label>`` folder per label.
 
@@ -110,6 +128,7 @@ def write_by_group(
     for small results only, since a label's rows then go through a single task. Without it
     every task writes its own rows, so a large table keeps its parallelism.
     """
+    path = run_path(path, run_id)
     key = group_folder_column(column)
     out = df.withColumn(key, F.col(column))
     if cluster:

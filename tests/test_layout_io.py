@@ -112,3 +112,15 @@ def test_versioned_write_refuses_existing_run(spark, odd, out_dir):
     assert os.listdir(out_dir) == ["run-1"]
     with pytest.raises(storage.RunExistsError):
         storage.claim_run_folder(spark, f"{out_dir}/run-1")
+
+
+def test_sinks_keep_runs_apart(spark, odd, out_dir):
+    from pyspark.errors import AnalysisException
+
+    stock = tables.stock_orders(spark, odd)
+    first = files.write_csv(stock, f"{out_dir}/stock", run_id="a")
+    second = files.write_json(stock, f"{out_dir}/stock", run_id="b")
+    assert (first, second) == (f"{out_dir}/stock/a", f"{out_dir}/stock/b")
+    with pytest.raises(AnalysisException):
+        files.write_csv(stock, f"{out_dir}/stock", run_id="a")
+    assert files.read_csv(spark, first, schema=schemas.STOCK_ORDERS, header=True).count() == stock.count()
