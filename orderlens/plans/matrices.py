@@ -15,13 +15,19 @@ def matrix_to_entries(wide: DataFrame) -> DataFrame:
 
 
 def matrix_entries_to_wide(wide: DataFrame) -> DataFrame:
-    """Entries added up and pivoted back to ``(index, values)`` rows 0..max(i), zero-filled."""
+    """Entries pivoted back to ``(index, values)`` rows 0..max(i), zero-filled; the pivot adds
+    up entries with equal coordinates in the same shuffle."""
     entries = mx.to_entries(wide)
     n_cols = len(mx.value_columns(wide))
-    return mx.to_wide(mx.combine(entries), mx.row_count(entries), n_cols)
+    return mx.to_wide(entries, mx.row_count(entries), n_cols)
 
 
 def _operands(a_wide: DataFrame, b_wide: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Both operands as entries, after checking their inner sizes.
+
+    Repeated indices are not merged first: the product is linear, so their partial products
+    add up in the product's own per-cell sum, which saves a shuffle of every entry.
+    """
     a = mx.to_entries(a_wide)
     b = mx.to_entries(b_wide)
     inner_a = len(mx.value_columns(a_wide))
