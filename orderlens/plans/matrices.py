@@ -19,7 +19,7 @@ def matrix_entries_to_wide(wide: DataFrame) -> DataFrame:
     up entries with equal coordinates in the same shuffle."""
     entries = mx.to_entries(wide)
     n_cols = len(mx.value_columns(wide))
-    return mx.to_wide(entries, mx.row_count(entries), n_cols)
+    return mx.to_wide(entries, mx.row_count(entries), n_cols).orderBy("index")
 
 
 def _operands(a_wide: DataFrame, b_wide: DataFrame) -> tuple[DataFrame, DataFrame, int]:

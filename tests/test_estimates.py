@@ -92,3 +92,13 @@ def test_sample_is_reproducible_and_unbiased(spark, data_root):
     s_hot = a.where(F.col("product_id") == hot.product_id).count()
     k = len(rows)
     assert abs(s_hot / k - share) <= 4 * math.sqrt(share * (1 - share) / k)
+
+
+def test_product_without_known_clients_has_zero(spark):
+    from orderlens.sources import schemas
+
+    # Made-up orders: product 1 has only orders without a client.
+    rows = [("a", None, 1, 1, 1.0, None), ("b", None, 1, 1, 1.0, None), ("c", 5, 2, 1, 1.0, None)]
+    df = spark.createDataFrame(rows, schemas.CLIENT_ORDERS)
+    got = {r.product_id: r.est_clients for r in estimates.approx_distinct_clients_per_product(df).collect()}
+    assert got == {1: 0, 2: 1}
