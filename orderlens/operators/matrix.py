@@ -144,7 +144,7 @@ def to_wide(
     )
 
 
-def _partial_gram(cols: list[str]):
+def _partial_gram(cols: list[str], sign: float = 1.0):
     n = len(cols)
 
     def run(batches):
@@ -157,22 +157,41 @@ def _partial_gram(cols: list[str]):
         if seen:
             p, q = np.meshgrid(np.arange(n), np.arange(n), indexing="ij")
             yield pd.DataFrame(
-                {"p": p.ravel().astype(np.int32), "q": q.ravel().astype(np.int32), "g": acc.ravel()}
+                {"p": p.ravel().astype(np.int32), "q": q.ravel().astype(np.int32), "g": sign * acc.ravel()}
             )
 
     return run
 
 
-def gram(wide: DataFrame, index: str = "_c0") -> DataFrame:
-    """``transpose(A) x A`` as entries ``(p int, q int, g double)``.
+# Repeated indices up to this many are broadcast to find their rows without a shuffle.
+BROADCAST_MAX_KEYS = 1_000_000
 
-    Rows sharing an index are added first. Then every task multiplies its own rows into one
-    ``n x n`` partial sum with NumPy, so the shuffle carries ``n * n`` values per task, not
-    per row, and the partials are added by key.
+
+def gram(wide: DataFrame, index: str = "_c0", broadcast_max_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
+    """``transpose(A) x A`` as entries ``(p int, q int, g double)``, rows sharing an index added.
+
+    Every task multiplies its own rows into one ``n x n`` partial sum with NumPy, so the
+    shuffle carries ``n * n`` values per task, not per row. Rows that share an index must be
+    added before squaring. By linearity that only changes the result for repeated indices:
+    ``G = sum(a a') + sum over repeated indices of (m m' - sum(a a'))``, with ``m`` the merged
+    row. Repeated indices are found from the index column alone. When there are at most
+    ``broadcast_max_keys`` of them they are broadcast to pick out their rows, and no full row
+    is shuffled; otherwise all rows are merged by index first.
     """
-    merged = merge_rows(wide, index)
-    cols = value_columns(merged, index)
-    partial = merged.mapInPandas(_partial_gram(cols), "p int, q int, g double")
+    cols = value_columns(wide, index)
+    schema = "p int, q int, g double"
+    raw = wide.select(F.col(index), *[F.col(c).cast("double").alias(c) for c in cols])
+    repeated = raw.groupBy(index).count().where(F.col("count") > 1).select(index)
+    if repeated.count() > broadcast_max_keys:
+        merged = merge_rows(raw, index)
+        partial = merged.mapInPandas(_partial_gram(cols), schema)
+    else:
+        dup_rows = raw.join(F.broadcast(repeated), index, "left_semi")
+        partial = (
+            raw.mapInPandas(_partial_gram(cols), schema)
+            .unionByName(merge_rows(dup_rows, index).mapInPandas(_partial_gram(cols), schema))
+            .unionByName(dup_rows.mapInPandas(_partial_gram(cols, -1.0), schema))
+        )
     return partial.groupBy("p", "q").agg(F.sum("g").alias("g"))
 
 

@@ -113,3 +113,16 @@ def test_block_product_for_large_operands_matches_numpy(spark):
     for r in mx.multiply(ea, eb, broadcast_max_entries=0).collect():
         got[r.i, r.j] += r.v
     assert np.allclose(got, a @ b)
+
+
+def test_gram_paths_agree_with_numpy(spark):
+    rows = [(0, 1, 2, 3), (2, 4, 5, 6), (0, -1, 0, 2), (3, 1, 1, 1), (3, 2, 0, 0), (3, 0, 0, 5)]
+    a = np.zeros((4, 3))
+    for r in rows:
+        a[r[0]] += r[1:]
+    want = a.T @ a
+    for bound in (0, 10):  # 0 forces the merge-first path, 10 the correction path
+        got = np.zeros((3, 3))
+        for r in mx.gram(wide(spark, rows), broadcast_max_keys=bound).collect():
+            got[r.p, r.q] = r.g
+        assert np.allclose(got, want)
