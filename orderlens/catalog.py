@@ -160,6 +160,11 @@ def product_repeat_buyers(spark, data_dir) -> DataFrame:
     return sales.product_repeat_buyers(tables.client_orders(spark, data_dir))
 
 
+def client_rfm_scores(spark, data_dir) -> DataFrame:
+    """Recency, frequency and monetary scores (1-5) per client."""
+    return sales.client_rfm_scores(tables.client_orders(spark, data_dir))
+
+
 def trailing_months_orders(spark, data_dir, months: int = 6) -> DataFrame:
     """Client orders of the last ``months`` calendar months of data."""
     return sales.trailing_months(tables.client_orders(spark, data_dir), months)

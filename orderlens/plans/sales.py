@@ -528,3 +528,68 @@ def product_repeat_buyers(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.count(F.when(F.col("months") >= 2, F.lit(1))).alias("repeat_buyers"),
     ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
+
+
+RFM_QUANTILES = (0.2, 0.4, 0.6, 0.8)
+
+
+def client_rfm_measures(orders: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary value per known client with a valid order time.
+
+    ``recency_days`` counts whole days from the client's last order to the latest order in the
+    data (a scalar subquery), ``frequency`` is the client's order rows and ``monetary`` the
+    exact sum of its non-null totals.
+    """
+    valid = with_order_ts(orders).where(F.col("client_id").isNotNull() & F.col("order_ts").isNotNull())
+    latest = global_max(valid, F.col("order_ts"))
+    per_client = valid.groupBy("client_id").agg(
+        F.max("order_ts").alias("_last"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum(exact("total")), F.lit(0)).cast("double").alias("monetary"),
+    )
+    return per_client.select(
+        "client_id",
+        F.datediff(F.to_date(latest), F.to_date("_last")).alias("recency_days"),
+        "frequency",
+        "monetary",
+    )
+
+
+def client_rfm_scores(orders: DataFrame, quantiles=RFM_QUANTILES, accuracy: int = 10_000) -> DataFrame:
+    """RFM segmentation: each client scored 1-5 on recency, frequency and monetary value.
+
+    Score boundaries are approximate quintiles over all clients, from one aggregate over the
+    per-client table, used as a scalar subquery (one row of three small arrays). A higher
+    score is better: more recent, more frequent, more spent. ``segment`` joins the three
+    digits, e.g. ``"545"``.
+    """
+    measures = client_rfm_measures(orders)
+    qs = list(quantiles)
+    cuts = measures.select(
+        F.struct(
+            F.percentile_approx("recency_days", qs, accuracy).alias("r"),
+            F.percentile_approx("frequency", qs, accuracy).alias("f"),
+            F.percentile_approx("monetary", qs, accuracy).alias("m"),
+        )
+    ).scalar()
+
+    def above(value: str, cut: str) -> Column:
+        """How many cut points lie strictly below the value (0..len(qs))."""
+        count = F.lit(0)
+        for i in range(len(qs)):
+            count = count + F.when(F.col(value) > cuts.getField(cut)[i], 1).otherwise(0)
+        return count
+
+    scored = measures.select(
+        "client_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        (F.lit(len(qs) + 1) - above("recency_days", "r")).cast("int").alias("r_score"),
+        (above("frequency", "f") + 1).cast("int").alias("f_score"),
+        (above("monetary", "m") + 1).cast("int").alias("m_score"),
+    )
+    return scored.withColumn(
+        "segment",
+        F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")),
+    )

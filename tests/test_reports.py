@@ -157,3 +157,32 @@ def test_hot_product_share_law(spark, sf001):
         running += r.share
         assert abs(r.cumulative_share - running) < 1e-12
     assert F is not None
+
+
+def test_rfm_scores_match_brute_force(spark, odd):
+    from orderlens.sources import tables
+
+    orders = tables.client_orders(spark, odd)
+    scores = sales.client_rfm_scores(orders).toPandas().set_index("client_id")
+    m = sales.client_rfm_measures(orders).toPandas().set_index("client_id")
+    # Measures against pandas over the valid rows.
+    pdf = sales.with_order_ts(orders).where("client_id is not null and order_ts is not null").toPandas()
+    latest = pdf["order_ts"].max().normalize()
+    grp = pdf.groupby("client_id")
+    assert set(m.index) == set(grp.groups)
+    for client, g in grp:
+        assert m.loc[client, "frequency"] == len(g)
+        assert abs(m.loc[client, "monetary"] - g["total"].fillna(0).sum()) < 1e-6
+        assert m.loc[client, "recency_days"] == (latest - g["order_ts"].max().normalize()).days
+    # Scores from the same thresholds, counted by hand.
+    cuts = sales.client_rfm_measures(orders).agg(
+        F.percentile_approx("recency_days", list(sales.RFM_QUANTILES), 10_000).alias("r"),
+        F.percentile_approx("frequency", list(sales.RFM_QUANTILES), 10_000).alias("f"),
+        F.percentile_approx("monetary", list(sales.RFM_QUANTILES), 10_000).alias("m"),
+    ).first()
+    for client, row in scores.iterrows():
+        assert row.r_score == 5 - sum(row.recency_days > c for c in cuts.r)
+        assert row.f_score == 1 + sum(row.frequency > c for c in cuts.f)
+        assert row.m_score == 1 + sum(row.monetary > c for c in cuts.m)
+        assert row.segment == f"{row.r_score}{row.f_score}{row.m_score}"
+    assert scores[["r_score", "f_score", "m_score"]].isin([1, 2, 3, 4, 5]).all().all()
