@@ -155,3 +155,54 @@ def test_fail_mode_raises_on_unreadable_header(spark):
     bad = spark.createDataFrame([(_b64(b"P4\n8 1\n"),)], "d string")
     with pytest.raises(Exception, match="unreadable image header"):
         bad.select(header_metadata(F.col("d"), on_error="fail").alias("m")).collect()
+
+
+def _python_magic(raw: bytes):
+    cut = bytearray()
+    for b in raw:
+        if b >= 128:
+            break
+        cut.append(b)
+    lines = cut.decode("ascii").split("\n")
+    tokens = " ".join(line.split("#", 1)[0] for line in lines).split()
+    return tokens[0] if tokens else None
+
+
+def _decode(data):
+    import binascii
+
+    if data is None:
+        return None
+    try:
+        return base64.b64decode("".join(data.split("\n")).replace("\r", ""), validate=True)
+    except (binascii.Error, ValueError):
+        return None
+
+
+def test_image_reports_match_python_reader_on_whole_table(spark, odd):
+    from collections import Counter
+
+    from orderlens.plans import profiles
+    from orderlens.sources import tables
+
+    prof = tables.profiles(spark, odd)
+    expected_meta = []
+    summary = Counter()
+    pixels = Counter()
+    for row in prof.select(F.col("image.data").alias("d")).collect():
+        raw = _decode(row.d)
+        meta = _python_header(raw) if raw is not None else None
+        magic = _python_magic(raw) if raw is not None else None
+        expected_meta.append(meta)
+        summary[(magic, meta is not None)] += 1
+        if meta is not None:
+            pixels[(magic, True)] += meta[1] * meta[2]
+    got_meta = [
+        None if r.m is None else (r.m.magic, r.m.width, r.m.height, r.m.max_value)
+        for r in profiles.profile_image_metadata(prof).select(F.col("image.metadata").alias("m")).collect()
+    ]
+    assert sorted(map(str, got_meta)) == sorted(map(str, expected_meta))
+    got = {(r.magic, r.readable): (r.profiles, r.pixels) for r in profiles.image_format_summary(prof).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(summary)
+    for key, (_, px) in got.items():
+        assert px == (pixels[key] if key[1] else None)
