@@ -266,10 +266,6 @@ def orders_for_client(spark, data_dir, client: int | None = None) -> DataFrame:
     return where_equal(tables.client_orders(spark, data_dir), "client_id", client)
 
 
-def _scratch(spark: SparkSession, job: str, output_root: str | None, run_id: str | None) -> str:
-    return _run_folder(spark, job, output_root, run_id)
-
-
 # ---------------------------------------------------------------- estimates
 
 
@@ -330,7 +326,7 @@ def matrix_power_iteration(spark, data_dir) -> DataFrame:
 
 def matrix_csv_roundtrip(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
     """The left matrix written as headerless CSV and read back with inferred types."""
-    folder = _scratch(spark, "matrix_csv_roundtrip", output_root, run_id)
+    folder = _run_folder(spark, "matrix_csv_roundtrip", output_root, run_id)
     return matrices.matrix_csv_roundtrip(spark, tables.matrix_left(spark, data_dir), f"{folder}/matrix")
 
 
@@ -359,7 +355,7 @@ def profiles_by_state(spark, data_dir) -> DataFrame:
 
 def profiles_json_roundtrip(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
     """Profiles written as JSON Lines in parallel and read back with the declared schema."""
-    folder = _scratch(spark, "profiles_json_roundtrip", output_root, run_id)
+    folder = _run_folder(spark, "profiles_json_roundtrip", output_root, run_id)
     return profiles.profiles_json_roundtrip(spark, tables.profiles(spark, data_dir), f"{folder}/profiles")
 
 

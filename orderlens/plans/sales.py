@@ -19,7 +19,6 @@ from orderlens.functions import (
     month_name,
     month_start,
     parse_local_datetime,
-    round_money,
     safe_ratio,
     scale_money,
     weekday_name,

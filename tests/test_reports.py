@@ -156,7 +156,6 @@ def test_hot_product_share_law(spark, sf001):
     for r in rows:
         running += r.share
         assert abs(r.cumulative_share - running) < 1e-12
-    assert F is not None
 
 
 def test_rfm_scores_match_brute_force(spark, odd):
