@@ -511,7 +511,7 @@ def streaming_client_spend_upsert(spark, data_dir, output_root=None, run_id=None
 
     folder, orders = _stream_setup(spark, "streaming_client_spend_upsert", data_dir, output_root, run_id)
     io.run_available(reports.client_spend_upsert(spark, orders, f"{folder}/table", f"{folder}/_checkpoint"))
-    return io.read_latest(
+    return io.read_keyed_table(
         spark,
         f"{folder}/table",
         "client_id bigint, orders bigint, units bigint, spend double, "

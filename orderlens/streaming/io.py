@@ -31,6 +31,22 @@ def table_stream(
     return reader.format(fmt).load(folder)
 
 
+def bucket_of(key, buckets: int):
+    """Hash bucket ``0 .. buckets-1`` of a key column, stable across runs."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read_keyed_table(spark: SparkSession, out: str, schema) -> DataFrame:
+    """A bucketed keyed table written by an upsert stream, without its bucket column."""
+    if not storage.path_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(out).drop("bucket").select(
+        *[f.name for f in spark.createDataFrame([], schema).schema.fields]
+    )
+
+
 def batch_folder(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id:012d}"
 

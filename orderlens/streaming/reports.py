@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import exact, hour_label, parse_local_datetime, round_money, weekday_name
 from orderlens.plans import integrity, sales
+from orderlens.sources import storage
 from orderlens.streaming.io import publish_each_batch
 
 
@@ -143,16 +144,29 @@ def ingest_orders(orders: DataFrame, out: str, checkpoint: str, available_now: b
     return _start(validated, write, checkpoint, "append", available_now)
 
 
+UPSERT_BUCKETS = 64
+
+
 def client_spend_upsert(
-    spark: SparkSession, orders: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    orders: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    buckets: int = UPSERT_BUCKETS,
 ) -> StreamingQuery:
     """Merge each batch into a table keyed by client id (insert new, update existing).
 
     The running totals are Spark aggregation state; update mode hands each batch the full new
-    values of the clients it touched. The merge replaces those clients' rows in the previous
-    table version and writes the next version, so replaying a batch gives the same table.
+    values of the clients it touched. The table at ``out`` is partitioned into ``buckets`` hash
+    buckets of the client id. Each batch reads only the buckets it touches (partition
+    pruning), replaces its clients' rows there, and writes those buckets back with dynamic
+    partition overwrite, so untouched buckets are never rewritten. The merged rows are
+    checkpointed before the write, because a write may not overwrite what it is reading.
+    Replaying a batch writes the same values again, so it never counts twice.
     """
-    from orderlens.streaming.io import batch_folder, published_batches, remove_own
+    from orderlens.sources.files import checkpointed
+    from orderlens.streaming.io import bucket_of
 
     ts = parse_local_datetime("timestamp")
     agg = (
@@ -168,22 +182,24 @@ def client_spend_upsert(
         )
     )
 
-    written: list[str] = []
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("spend", F.col("spend").cast("double"))
-        target = batch_folder(out, batch_id)
-        previous = [p for p in published_batches(spark, out) if p.rstrip("/").split("/")[-1] < target.split("/")[-1]]
-        if previous:
-            old = spark.read.schema(batch.schema).parquet(previous[-1])
-            table = old.join(batch.select("client_id"), "client_id", "left_anti").unionByName(batch)
-        else:
-            table = batch
-        table.write.mode("overwrite").parquet(target)
-        # Keep this run's two newest versions; older ones it wrote are superseded.
-        if target not in written:
-            written.append(target)
-        while len(written) > 2:
-            remove_own(spark, written.pop(0))
+        updates = batch.withColumn("spend", F.col("spend").cast("double")).withColumn(
+            "bucket", bucket_of(F.col("client_id"), buckets)
+        )
+        touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        merged = updates
+        if storage.path_exists(spark, out):
+            current = spark.read.schema(updates.schema).parquet(out).where(F.col("bucket").isin(touched))
+            kept = current.join(updates.select("client_id"), "client_id", "left_anti")
+            merged = kept.unionByName(updates)
+        merged = checkpointed(merged)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(out)
+        )
 
     return _start(agg, merge, checkpoint, "update", available_now)

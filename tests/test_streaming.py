@@ -84,7 +84,7 @@ def test_upsert_and_appends_after_restart(spark, feed, odd, out_dir):
         io.run_available(reports.distinct_orders(_stream(spark, src), f"{out_dir}/dist", f"{out_dir}/ck3"))
         io.run_available(reports.ingest_orders(_stream(spark, src), f"{out_dir}/ing", f"{out_dir}/ck4"))
         _release(names, src, len(names))
-    table = io.read_latest(
+    table = io.read_keyed_table(
         spark,
         f"{out_dir}/t",
         "client_id bigint, orders bigint, units bigint, spend double, first_order timestamp_ntz, last_order timestamp_ntz",
@@ -117,3 +117,21 @@ def test_two_stream_balance_and_hourly(spark, odd, out_dir):
     io.run_available(reports.top_products_by_weekday(orders_s, f"{out_dir}/w", f"{out_dir}/ckw"))
     top = io.read_latest(spark, f"{out_dir}/w", "product_id bigint, weekday string, total_items bigint")
     assert _rows(top) == _rows(sales.top_products_by_weekday_items(orders))
+
+
+def test_replayed_upsert_batch_is_idempotent(spark, feed, out_dir):
+    orders, src, names = feed
+    table, ck = f"{out_dir}/t", f"{out_dir}/ck"
+    _release(names, src, len(names))
+    io.run_available(reports.client_spend_upsert(spark, _stream(spark, src), table, ck))
+    last = max(int(c) for c in os.listdir(f"{ck}/commits") if c.isdigit())
+    os.rename(f"{ck}/commits/{last}", f"{out_dir}/set-aside-{last}")
+    if os.path.exists(f"{ck}/commits/.{last}.crc"):
+        os.rename(f"{ck}/commits/.{last}.crc", f"{out_dir}/set-aside-{last}.crc")
+    io.run_available(reports.client_spend_upsert(spark, _stream(spark, src), table, ck))
+    got = io.read_keyed_table(
+        spark,
+        table,
+        "client_id bigint, orders bigint, units bigint, spend double, first_order timestamp_ntz, last_order timestamp_ntz",
+    )
+    assert _rows(got) == _rows(sales.client_spend_summary(orders))
