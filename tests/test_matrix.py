@@ -126,3 +126,13 @@ def test_gram_paths_agree_with_numpy(spark):
         for r in mx.gram(wide(spark, rows), broadcast_max_keys=bound).collect():
             got[r.p, r.q] = r.g
         assert np.allclose(got, want)
+
+
+def test_csv_read_widens_integer_columns(spark, out_dir):
+    path = f"{out_dir}/ints.csv"
+    with open(path, "w") as f:
+        f.write("0,1,2.5\n1,3,4.0\n1,5,0.5\n")
+    back = matrices.read_wide_csv(spark, path)
+    assert [f.dataType.simpleString() for f in back.schema.fields] == ["bigint", "double", "double"]
+    product = matrices.matrix_product(back, wide(spark, [(0, 1.0), (1, 2.0)]))
+    assert as_array(product, 1).tolist() == [[6.0], [17.0]]
