@@ -409,14 +409,13 @@ def client_order_gaps(orders: DataFrame) -> DataFrame:
     The mean needs no ordering: the gaps telescope to (last - first) / count. The largest gap
     is found in two levels so that a very active client is never sorted in one task: first
     within each (client, day), then across that client's days, comparing a day's first order
-    with the previous day's last.
+    with the previous day's last. Repeated times need no separate distinct step: sorted within
+    the day, a repeat is a zero gap, so a day's distinct times are one plus its positive gaps.
     """
     times = (
         with_order_ts(orders)
         .where(F.col("order_ts").isNotNull() & F.col("client_id").isNotNull())
-        .select("client_id", "order_ts")
-        .distinct()
-        .withColumn("day", F.to_date("order_ts"))
+        .select("client_id", "order_ts", F.to_date("order_ts").alias("day"))
     )
     in_day = Window.partitionBy("client_id", "day").orderBy("order_ts")
     gap_us = F.timestamp_diff("MICROSECOND", F.lag("order_ts").over(in_day), F.col("order_ts"))
@@ -427,7 +426,7 @@ def client_order_gaps(orders: DataFrame) -> DataFrame:
             F.min("order_ts").alias("first_ts"),
             F.max("order_ts").alias("last_ts"),
             F.max("gap_us").alias("max_in_day"),
-            F.count(F.lit(1)).alias("times"),
+            (F.count(F.when(F.col("gap_us") > 0, F.lit(1))) + 1).alias("times"),
         )
     )
     across = Window.partitionBy("client_id").orderBy("day")
