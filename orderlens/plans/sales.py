@@ -324,7 +324,9 @@ def order_total_histogram(orders: DataFrame, bounds=TOTAL_BUCKET_BOUNDS) -> Data
 def hot_product_share(orders: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` products with most order rows, their share of all rows and the running share."""
     per_product = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("order_rows"))
-    n = orders.agg(F.count(F.lit(1))).scalar()
+    # The row total is summed from the per-product counts, so the scan and its exchange are
+    # shared with the ranking instead of read again.
+    n = per_product.agg(F.sum("order_rows")).scalar()
     best = top_k(per_product, [F.desc("order_rows"), F.asc("product_id")], k)
     # The window runs over at most k rows, after the limit.
     w = Window.orderBy(F.desc("order_rows"), F.asc("product_id"))
