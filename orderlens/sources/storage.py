@@ -59,12 +59,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+RUN_MARKER = "_RUN"
+
+
 def claim_run_folder(spark: SparkSession, path: str) -> str:
-    """Create ``path`` for a new run, failing if it already exists."""
+    """Create ``path`` for a new run, failing if it already exists.
+
+    The claim is the creation of a marker file without overwrite, which the file system
+    performs atomically, so two runs started with the same label cannot both proceed.
+    """
     fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
         raise RunExistsError(f"run folder already exists: {path}")
-    fs.mkdirs(hpath)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(hpath, RUN_MARKER)
+    try:
+        fs.create(marker, False).close()
+    except Exception as exc:  # the JVM raises FileAlreadyExistsException through Py4J
+        raise RunExistsError(f"run folder already claimed: {path}") from exc
     return path
 
 
