@@ -124,3 +124,17 @@ def test_sinks_keep_runs_apart(spark, odd, out_dir):
     with pytest.raises(AnalysisException):
         files.write_csv(stock, f"{out_dir}/stock", run_id="a")
     assert files.read_csv(spark, first, schema=schemas.STOCK_ORDERS, header=True).count() == stock.count()
+
+
+def test_jsonl_read_with_inferred_schema(spark, odd, out_dir):
+    stock = tables.stock_orders(spark, odd)
+    files.write_json(stock, f"{out_dir}/feed", compression="gzip")
+    # The writer names parts *.json.gz; feeds are named *.jsonl.gz.
+    for name in os.listdir(f"{out_dir}/feed"):
+        if name.endswith(".json.gz"):
+            os.rename(f"{out_dir}/feed/{name}", f"{out_dir}/feed/{name[:-8]}.jsonl.gz")
+    inferred = files.read_jsonl(spark, f"{out_dir}/feed")
+    assert sorted(inferred.columns) == sorted(stock.columns)
+    assert dict(inferred.dtypes)["timestamp"] == "string"
+    back = inferred.select(*stock.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, stock.collect()))
