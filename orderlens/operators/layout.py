@@ -26,26 +26,27 @@ def layout(
     return df
 
 
-def _count_rows(batches):
-    rows = 0
-    for batch in batches:
-        rows += batch.num_rows
-    pid = TaskContext.get().partitionId()
-    yield pa.RecordBatch.from_pydict(
-        {"partition_index": [pid], "partition_size": [rows]},
-        schema=pa.schema([("partition_index", pa.int32()), ("partition_size", pa.int64())]),
-    )
-
-
 def rows_per_partition(df: DataFrame) -> DataFrame:
     """``(partition_index, partition_size)`` for every partition of ``df``, empty ones included.
 
     Each task counts its own rows and emits one row, so the cost is one pass with no shuffle.
     Only a constant column crosses to Python, as Arrow batches. Grouping by
-    ``spark_partition_id()`` would miss empty partitions.
+    ``spark_partition_id()`` would miss empty partitions. The counting function is defined
+    here, so it travels to the executors by value and needs no installed package there.
     """
+
+    def count_rows(batches):
+        rows = 0
+        for batch in batches:
+            rows += batch.num_rows
+        pid = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pydict(
+            {"partition_index": [pid], "partition_size": [rows]},
+            schema=pa.schema([("partition_index", pa.int32()), ("partition_size", pa.int64())]),
+        )
+
     return df.select(F.lit(True).alias("_row")).mapInArrow(
-        _count_rows, "partition_index int, partition_size bigint"
+        count_rows, "partition_index int, partition_size bigint"
     )
 
 
