@@ -49,3 +49,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     p = plan(integrity.stock_reconciliation(tables.stock_orders(spark, sf001), tables.client_orders(spark, sf001)))
     assert "PushedFilters: [IsNotNull(product_id)]" in p
+
+
+def test_calendar_totals_read_orders_once(spark, sf001):
+    from orderlens.plans import runs
+
+    p = plan(runs.calendar_totals(tables.client_orders(spark, sf001)))
+    tree = p.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+    assert "Expand" in tree
