@@ -26,14 +26,28 @@ def layout(
     return df
 
 
-def rows_per_partition(df: DataFrame) -> DataFrame:
+def rows_per_partition(df: DataFrame, n: int | None = None) -> DataFrame:
     """``(partition_index, partition_size)`` for every partition of ``df``, empty ones included.
 
-    Each task counts its own rows and emits one row, so the cost is one pass with no shuffle.
-    Only a constant column crosses to Python, as Arrow batches. Grouping by
-    ``spark_partition_id()`` would miss empty partitions. The counting function is defined
-    here, so it travels to the executors by value and needs no installed package there.
+    When the layout's partition count ``n`` is fixed (an explicit repartition), counting stays
+    in the JVM: rows are grouped by ``spark_partition_id()`` with partial aggregation, and one
+    zero row per index ``0 .. n-1`` is added so empty partitions appear too.
+
+    Otherwise (a scan, or a count chosen by the engine) each task counts its own rows in
+    Python and emits one row. Only a constant column crosses, as Arrow batches, and empty
+    partitions report 0. The counting function is defined here, so it travels to the
+    executors by value and needs no installed package there.
     """
+    if n is not None:
+        counted = df.groupBy(F.spark_partition_id().alias("partition_index")).agg(
+            F.count(F.lit(1)).alias("partition_size")
+        )
+        zeros = df.sparkSession.range(n).select(
+            F.col("id").cast("int").alias("partition_index"), F.lit(0).cast("bigint").alias("partition_size")
+        )
+        return counted.unionByName(zeros).groupBy("partition_index").agg(
+            F.sum("partition_size").alias("partition_size")
+        )
 
     def count_rows(batches):
         rows = 0

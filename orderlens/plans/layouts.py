@@ -35,7 +35,9 @@ def partition_size_profile(orders: DataFrame, n: int = LAYOUT_PARTITIONS) -> Dat
     renumbered 0..n-1 in task order (one row per partition, so the window is small).
     """
     reports = [
-        lay.rows_per_partition(df).select(F.lit(name).alias("layout"), "partition_index", "partition_size")
+        lay.rows_per_partition(df, n if name.endswith(f"_{n}") else None).select(
+            F.lit(name).alias("layout"), "partition_index", "partition_size"
+        )
         for name, df in order_layouts(orders, n).items()
     ]
     out = reports[0]
@@ -52,7 +54,7 @@ def partition_size_profile(orders: DataFrame, n: int = LAYOUT_PARTITIONS) -> Dat
 def client_range_layout_check(orders: DataFrame, n: int = LAYOUT_PARTITIONS) -> DataFrame:
     """Range-partition by client and check that no client spans partitions or ranges overlap."""
     laid = lay.layout(orders, n, range_by=["client_id"])
-    sizes = lay.rows_per_partition(laid)
+    sizes = lay.rows_per_partition(laid, n)
     placement = files.checkpointed(lay.key_placement(laid, ["client_id"]))
     split = lay.keys_split_across_partitions(placement, ["client_id"])
     overlaps = lay.count_overlapping_ranges(lay.partition_key_ranges(placement, "client_id"))
@@ -70,7 +72,7 @@ def client_range_layout_check(orders: DataFrame, n: int = LAYOUT_PARTITIONS) ->
 def product_month_range_layout_check(orders: DataFrame, n: int = LAYOUT_PARTITIONS) -> DataFrame:
     """Range-partition by (product, month name) and check that each pair stays together."""
     laid = lay.layout(with_month(orders), n, range_by=["product_id", "month"])
-    sizes = lay.rows_per_partition(laid)
+    sizes = lay.rows_per_partition(laid, n)
     split = lay.keys_split_across_partitions(lay.key_placement(laid, ["product_id", "month"]), ["product_id", "month"])
     return sizes.agg(
         F.count(F.lit(1)).cast("int").alias("partitions"),

@@ -14,8 +14,10 @@ from orderlens.sources import files, schemas, storage, tables
 
 def test_empty_partitions_are_reported(spark):
     df = spark.range(3).repartition(6)
-    sizes = lay.rows_per_partition(df).collect()
-    assert len(sizes) == 6 and sum(r.partition_size for r in sizes) == 3
+    for known in (None, 6):  # counted in Python, or in the JVM with zero fill
+        sizes = lay.rows_per_partition(df, known).collect()
+        assert len(sizes) == 6 and sum(r.partition_size for r in sizes) == 3
+        assert sorted(r.partition_index for r in sizes) == list(range(6))
 
 
 def test_partition_profile_invariants(spark, sf001):
