@@ -47,6 +47,16 @@ def read_keyed_table(spark: SparkSession, out: str, schema) -> DataFrame:
     )
 
 
+PUBLISHED_MARKER = "_PUBLISHED"
+
+
+def mark_published(spark: SparkSession, folder: str) -> None:
+    """Mark a batch folder complete; readers only read folders carrying the marker."""
+    fs, hpath = storage._fs_path(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, PUBLISHED_MARKER)
+    fs.create(marker, True).close()
+
+
 def batch_folder(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id:012d}"
 
@@ -82,6 +92,7 @@ class BatchPublisher:
         result = self.transform(batch) if self.transform else batch
         target = batch_folder(self.out, batch_id)
         result.write.mode("overwrite").parquet(target)
+        mark_published(batch.sparkSession, target)
         if target not in self.written:
             self.written.append(target)
         if self.keep:
@@ -103,7 +114,7 @@ def published_batches(spark: SparkSession, out: str) -> list[str]:
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
         if st.isDirectory() and re.fullmatch(r"batch_id=\d+", name):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), PUBLISHED_MARKER)):
                 done.append(st.getPath().toString())
     return sorted(done)
 

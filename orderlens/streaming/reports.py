@@ -128,16 +128,17 @@ def ingest_orders(orders: DataFrame, out: str, checkpoint: str, available_now: b
     validated = integrity.orders_validated(orders)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from orderlens.streaming.io import batch_folder
+        from orderlens.streaming.io import batch_folder, mark_published
 
         batch.persist()
         try:
-            batch.where(F.col("problem").isNull()).write.mode("overwrite").parquet(
-                batch_folder(f"{out}/clean", batch_id)
-            )
-            batch.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(
-                batch_folder(f"{out}/quarantine", batch_id)
-            )
+            for name, rows in (
+                ("clean", batch.where(F.col("problem").isNull())),
+                ("quarantine", batch.where(F.col("problem").isNotNull())),
+            ):
+                target = batch_folder(f"{out}/{name}", batch_id)
+                rows.write.mode("overwrite").parquet(target)
+                mark_published(batch.sparkSession, target)
         finally:
             batch.unpersist()
 
