@@ -160,6 +160,11 @@ def product_repeat_buyers(spark, data_dir) -> DataFrame:
     return sales.product_repeat_buyers(tables.client_orders(spark, data_dir))
 
 
+def product_repeat_purchase_rate(spark, data_dir) -> DataFrame:
+    """Per product, buyers who ordered it again within 30 days."""
+    return sales.product_repeat_purchase_rate(tables.client_orders(spark, data_dir))
+
+
 def client_rfm_scores(spark, data_dir) -> DataFrame:
     """Recency, frequency and monetary scores (1-5) per client."""
     return sales.client_rfm_scores(tables.client_orders(spark, data_dir))

@@ -593,3 +593,41 @@ def client_rfm_scores(orders: DataFrame, quantiles=RFM_QUANTILES, accuracy: int
         "segment",
         F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")),
     )
+
+
+def product_repeat_purchase_rate(orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per product: known buyers, buyers who ordered it again within ``days``, and the rate.
+
+    A buyer repeats when two of its distinct order times for the product are at most ``days``
+    apart (valid times only). Times are grouped into ``days``-long buckets, so any two in one
+    bucket are close enough; across buckets only neighbours can be, through the earlier
+    bucket's last time and the later bucket's first. So each (product, client) needs only
+    per-bucket counts and extremes, from partial aggregation, never its raw rows in one task.
+    """
+    span_us = F.lit(int(days) * 86_400_000_000)
+    ts = parse_local_datetime("timestamp")
+    base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    valid = orders.select(
+        "product_id", "client_id", ts.alias("order_ts")
+    ).where(F.col("client_id").isNotNull() & F.col("order_ts").isNotNull())
+    bucket = F.floor(F.timestamp_diff("MICROSECOND", base, F.col("order_ts")) / span_us)
+    per_bucket = valid.groupBy("product_id", "client_id", bucket.alias("bucket")).agg(
+        F.count_distinct("order_ts").alias("times"),
+        F.min("order_ts").alias("first_ts"),
+        F.max("order_ts").alias("last_ts"),
+    )
+    # One row per bucket a client used, so the window stays small for every client.
+    w = Window.partitionBy("product_id", "client_id").orderBy("bucket")
+    previous_last = F.lag("last_ts").over(w)
+    previous_bucket = F.lag("bucket").over(w)
+    close_to_previous = (F.col("bucket") == previous_bucket + 1) & (
+        F.timestamp_diff("MICROSECOND", previous_last, F.col("first_ts")) <= span_us
+    )
+    flagged = per_bucket.withColumn(
+        "repeat", (F.col("times") >= 2) | F.coalesce(close_to_previous, F.lit(False))
+    )
+    per_buyer = flagged.groupBy("product_id", "client_id").agg(F.max("repeat").alias("repeat"))
+    return per_buyer.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("repeat"), F.lit(1))).alias("repeat_buyers"),
+    ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))

@@ -185,3 +185,19 @@ def test_rfm_scores_match_brute_force(spark, odd):
         assert row.m_score == 1 + sum(row.monetary > c for c in cuts.m)
         assert row.segment == f"{row.r_score}{row.f_score}{row.m_score}"
     assert scores[["r_score", "f_score", "m_score"]].isin([1, 2, 3, 4, 5]).all().all()
+
+
+def test_repeat_purchase_window_boundaries(spark):
+    rows = [
+        ("a", 1, 10, 1, 1.0, "2018-01-20T12:00:00"),
+        ("b", 1, 10, 1, 1.0, "2018-02-19T12:00:00"),  # exactly 30 days later: a repeat
+        ("c", 2, 10, 1, 1.0, "2018-01-20T12:00:00"),
+        ("d", 2, 10, 1, 1.0, "2018-02-19T12:00:01"),  # one second more: not a repeat
+        ("e", 3, 10, 1, 1.0, "2018-03-01T00:00:00"),
+        ("f", 3, 10, 1, 1.0, "2018-03-01T00:00:00"),  # the same time twice: not a repeat
+        ("g", 4, 11, 1, 1.0, "2018-05-01T00:00:00"),
+        ("h", 4, 11, 1, 1.0, "2018-05-02T00:00:00"),  # next day: a repeat
+    ]
+    out = {r.product_id: r for r in sales.product_repeat_purchase_rate(orders(spark, rows)).collect()}
+    assert (out[10].buyers, out[10].repeat_buyers) == (3, 1)
+    assert (out[11].buyers, out[11].repeat_buyers, out[11].repeat_rate) == (1, 1, 1.0)
