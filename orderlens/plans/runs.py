@@ -136,8 +136,9 @@ def sales_insights(
     The latest order time is found once (a one-column scan) and reused as a literal.
     """
     latest = orders.agg(F.max(parse_local_datetime("timestamp"))).first()[0]
+    # The value travels as ISO text: a Python datetime literal would pass through time zones.
     cutoff = (
-        minus_months(F.lit(latest).cast("timestamp_ntz"), months)
+        minus_months(F.lit(latest.isoformat()).cast("timestamp_ntz"), months)
         if latest is not None
         else F.lit(None).cast("timestamp_ntz")
     )

@@ -159,7 +159,8 @@ def trailing_months(
     """
     anchor = latest_order_time(orders) if latest is None else latest
     if isinstance(anchor, datetime.datetime):
-        anchor = F.lit(anchor).cast("timestamp_ntz")
+        # As ISO text, so the wall-clock value reaches Spark without any time-zone shift.
+        anchor = F.lit(anchor.isoformat()).cast("timestamp_ntz")
     cutoff = minus_months(anchor, months)
     return with_order_ts(orders).where(F.col("order_ts") >= cutoff)
 
