@@ -201,3 +201,21 @@ def test_repeat_purchase_window_boundaries(spark):
     out = {r.product_id: r for r in sales.product_repeat_purchase_rate(orders(spark, rows)).collect()}
     assert (out[10].buyers, out[10].repeat_buyers) == (3, 1)
     assert (out[11].buyers, out[11].repeat_buyers, out[11].repeat_rate) == (1, 1, 1.0)
+
+
+def test_explicit_anchor_keeps_wall_clock_in_any_session_zone(spark):
+    import datetime
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [
+            ("a", 1, 1, 1, 1.0, "2017-09-11T02:30:00"),  # exactly six months before the anchor
+            ("b", 1, 1, 1, 1.0, "2017-09-11T02:29:59"),
+        ]
+        # 02:30 on this day does not exist in New York; the anchor must not move to 03:30.
+        anchor = datetime.datetime(2018, 3, 11, 2, 30)
+        kept = sales.trailing_months(orders(spark, rows), 6, latest=anchor).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.id for r in kept] == ["a"]
