@@ -219,3 +219,23 @@ def test_explicit_anchor_keeps_wall_clock_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [r.id for r in kept] == ["a"]
+
+
+def test_histogram_bucket_edges(spark):
+    rows = [
+        ("a", 1, 1, 1, 0.0, None),
+        ("b", 1, 1, 1, 9.99, None),
+        ("c", 1, 1, 1, 10.0, None),  # a bound belongs to the bucket it starts
+        ("d", 1, 1, 1, 5000.0, None),
+        ("e", 1, 1, 1, 1e9, None),  # the last bucket is open-ended
+        ("f", 1, 1, 1, -0.01, None),
+        ("g", 1, 1, 1, None, None),
+    ]
+    got = {(r.lower_bound, r.is_null): (r.order_rows, r.amount) for r in sales.order_total_histogram(orders(spark, rows)).collect()}
+    assert got == {
+        (0.0, False): (2, 9.99),
+        (10.0, False): (1, 10.0),
+        (5000.0, False): (2, 5000.0 + 1e9),
+        (None, False): (1, -0.01),
+        (None, True): (1, None),
+    }
