@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from orderlens.functions import hour_label, parse_local_datetime
@@ -62,14 +64,18 @@ def test_heavy_hitters(spark, data_root):
         assert abs(r.share - r.est_rows / n) < 1e-12
 
 
-def test_percentiles_by_hour(spark, sf001):
-    orders = tables.client_orders(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_percentiles_by_hour(spark, request, folder):
+    orders = tables.client_orders(spark, request.getfixturevalue(folder))
     got = {r.hour: r for r in estimates.approx_total_percentiles_by_hour(orders).collect()}
     pdf = orders.select(hour_label(parse_local_datetime("timestamp")).alias("hour"), "total").toPandas()
     for hour, grp in pdf.groupby("hour", dropna=False):
         values = sorted(v for v in grp["total"] if v == v)
         key = None if not isinstance(hour, str) else hour
         row = got[key]
+        if not values:
+            assert (row.p50, row.p90, row.p99) == (None, None, None)
+            continue
         for p, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             target = math.ceil(p * len(values))
             reported = row[name]
