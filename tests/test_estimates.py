@@ -35,8 +35,9 @@ def test_distinct_clients_per_product(spark, data_root):
     _check_distinct(est, exact)
 
 
-def test_daily_active_clients(spark, sf001):
-    orders = tables.client_orders(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_active_clients(spark, request, folder):
+    orders = tables.client_orders(spark, request.getfixturevalue(folder))
     est = {r.day: r.est_clients for r in estimates.approx_daily_active_clients(orders).collect()}
     day = F.to_date(parse_local_datetime("timestamp"))
     exact = {
