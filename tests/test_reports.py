@@ -244,7 +244,7 @@ def test_histogram_bucket_edges(spark):
 def test_country_key_trims_unicode_space_and_lowers(spark):
     # Made-up registry rows: the same client twice with differently written countries.
     reg = spark.createDataFrame(
-        [(1, "x", "F", " Chile ", "2018-01-01"), (1, "x", "F", "CHILE", "2018-01-01"), (2, "y", "M", "Éire\t", "2018-01-01")],
+        [(1, "x", "F", "\u00a0Chile ", "2018-01-01"), (1, "x", "F", "CHILE", "2018-01-01"), (2, "y", "M", "Éire\t", "2018-01-01")],
         schemas.CLIENT_REGISTRY,
     )
     rows = [("a", 1, 1, 1, 2.0, None), ("b", 2, 1, 1, 3.0, None), ("c", 9, 1, 1, 4.0, None)]
