@@ -96,3 +96,13 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         for st in fs.listStatus(hpath)
         if st.isFile() and st.getPath().getName().endswith(suffix)
     )
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one new file through the cluster file system; an existing one is an error."""
+    fs, hpath = _fs_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
