@@ -96,16 +96,24 @@ def _sketch(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id bigint, n_shingles bigint, same binary, keys array<bigint>")
 
 
-def _similar(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets of ``a`` (rows) and ``b`` (columns) are similar enough, from exact counts."""
+def _similar(a: list[np.ndarray], b: list[np.ndarray], percent: int, wanted: np.ndarray) -> np.ndarray:
+    """Which of the wanted pairs of sets from ``a`` (rows) and ``b`` (columns) are similar enough.
+
+    Members are counted exactly: pair by pair for a few pairs, else as a product of matrices.
+    """
+    sizes = np.add.outer([len(s) for s in a], [len(s) for s in b])
+    if wanted.sum() <= 8:
+        both = np.zeros(wanted.shape, dtype=np.int64)
+        for i, j in np.argwhere(wanted):
+            both[i, j] = len(np.intersect1d(a[i], b[j], assume_unique=True))
+        return wanted & (100 * both >= percent * (sizes - both))
     shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
     both = np.zeros((len(a), len(b)), dtype=np.float32)
     for at in range(0, len(shared), 8192):
         some = shared[at : at + 8192]
         held = [np.stack([np.isin(some, s, assume_unique=True) for s in sets]).astype(np.float32) for sets in (a, b)]
         both += held[0] @ held[1].T
-    sizes = np.add.outer([len(s) for s in a], [len(s) for s in b])
-    return 100 * both >= percent * (sizes - both)
+    return wanted & (100 * both >= percent * (sizes - both))
 
 
 def _star_links(stars: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -165,13 +173,18 @@ def _other_links(members: DataFrame, component_of: DataFrame, docs: DataFrame, s
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[int, int], tuple[int, int]] = {}
-            for row in range(len(batch)):
-                sides = [batch[c][row].values for c in ("from_docs", "docs")]
-                ids, parts = ([s.field(k).to_numpy() for s in sides] for k in (0, 1))
-                sets = [shingle_sets(words(s.field(2), lower=True), size) for s in sides]
-                linked = _similar(*sets, percent) & np.not_equal.outer(*parts)
-                for i, j in np.argwhere(linked):
-                    found[parts[0][i], parts[1][j]] = ids[0][i], ids[1][j]
+            for at in range(0, len(batch), 32):  # split the texts of several rows at a time
+                sides = []
+                for column in ("from_docs", "docs"):
+                    part = batch[column].slice(at, 32)
+                    ids, parts, texts = part.flatten().flatten()
+                    ends = np.cumsum([0, *part.value_lengths().to_pylist()])
+                    sides.append((ids.to_numpy(), parts.to_numpy(), shingle_sets(words(texts, lower=True), size), ends))
+                for row in range(min(32, len(batch) - at)):
+                    (id_a, part_a, sets_a), (id_b, part_b, sets_b) = ([x[e[row] : e[row + 1]] for x in s] for *s, e in sides)
+                    apart = np.not_equal.outer(part_a, part_b)
+                    for i, j in np.argwhere(_similar(sets_a, sets_b, percent, apart)):
+                        found[part_a[i], part_b[j]] = id_a[i], id_b[j]
             yield pa.RecordBatch.from_pydict({k: pa.array([x[i] for x in found.values()], pa.int64()) for i, k in enumerate(("low", "high"))})
 
     return tries.mapInArrow(compare, "low bigint, high bigint")
