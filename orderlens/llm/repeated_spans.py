@@ -1,9 +1,9 @@
 """Passages that repeat across documents, found as paths of a de Bruijn graph of words.
 
 Every run of ``SPAN`` words is an edge, from its first words to its last. An edge that occurs in
-several documents belongs to a repeated passage. Its source is the place of its first occurrence, in
-the document with the smallest id. Along a passage without branches, edges follow one another both
-in a document and at their sources, so these coordinates compact the edges into spans.
+several documents belongs to a repeated passage, and its source is the smallest of their ids. Edges
+that follow one another in a document and have the same source form a path, which is compacted into
+one span.
 
 Few edges repeat, so most never leave their task. Each run of words is marked by the smallest hash of
 the short runs in it. Equal edges have equal marks, so only edges whose mark occurs in two documents
@@ -101,8 +101,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``SPAN`` or more words that also stand in a document with a smaller id.
 
-    Returns ``doc_id``, ``first_word``, ``n_words``, ``source_id`` and ``source_word``, where the passage
-    first occurs. Passages of one document may overlap if their sources differ. Words are split at ASCII
+    Returns ``doc_id``, ``first_word``, ``n_words`` and ``source_id``, the smallest id with the passage. Passages of one document may overlap if their sources differ. Words are split at ASCII
     white space and compared as they are. Null texts have no words; rows without an id are neither
     searched nor sources, and rows that repeat an id are one document.
     """
@@ -117,31 +116,20 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = overview.join(originals, "digest").filter("id > source").select("id", "n_words", "source")
     marks = overview.join(originals.select(F.col("source").alias("id"), "digest"), ["id", "digest"], "left_semi")
     marks = marks.select("id", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    shared = marks.groupBy("mark").count().filter("count > 1")
     wanted = marks.join(shared.select("mark"), "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
 
-    found = docs.join(wanted, "id").mapInArrow(_marked_edges, "id bigint, at int, edge bigint, mark bigint").checkpoint()
-    sources = found.groupBy("edge", "mark").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("last"))
-    sources = sources.filter("source.id < last").select("edge", "mark", F.col("source.id").alias("source"), F.col("source.at").alias("source_at"))
-    repeated = found.join(sources, ["edge", "mark"]).filter("id > source").select("id", "at", "source", (F.col("at") - F.col("source_at")).alias("shift"))
-
-    # Edges that follow one another at both places have the same shift and no gap between them.
-    path = Window.partitionBy("id", "source", "shift").orderBy("at")
+    found = docs.join(wanted, "id").mapInArrow(_marked_edges, "id bigint, at int, edge bigint, mark bigint")
+    sources = found.groupBy("edge", "mark").agg(F.min("id").alias("source"))
+    repeated = found.join(sources, ["edge", "mark"]).filter("id > source").select("id", "at", "source").distinct()
+    path = F.col("at") - F.row_number().over(Window.partitionBy("id", "source").orderBy("at"))
     spans = (
-        repeated.distinct()
-        .withColumn("start", F.col("at") - F.row_number().over(path))
-        .groupBy("id", "source", "shift", "start")
-        .agg(F.min("at").alias("first_word"), (F.count("*") + SPAN - 1).alias("n_words"))
-        .select(
-            F.col("id").alias("doc_id"),
-            F.col("first_word").cast("long").alias("first_word"),
-            "n_words",
-            F.col("source").alias("source_id"),
-            (F.col("first_word") - F.col("shift")).cast("long").alias("source_word"),
-        )
+        repeated.withColumn("path", path)
+        .groupBy("id", "source", "path")
+        .agg(F.min("at").cast("long").alias("first_word"), (F.count("*") + SPAN - 1).alias("n_words"))
+        .select(F.col("id").alias("doc_id"), "first_word", "n_words", F.col("source").alias("source_id"))
     )
-    nothing = F.lit(0).cast("long")
-    return spans.union(copies.select("id", nothing.alias("first_word"), "n_words", "source", nothing.alias("source_word")))
+    return spans.union(copies.select("id", F.lit(0).cast("long").alias("first_word"), "n_words", "source"))
 
 
 def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,6 +141,8 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     span = F.struct(F.col("first_word").alias("first"), F.col("n_words").alias("length"))
     spans = repeated_spans(docs, id_col, text_col).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(span).alias("spans"))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return docs.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
+    with_id = docs.filter("id is not null").join(spans, "id", "left")  # shares its shuffle with the search
+    rows = with_id.unionByName(docs.filter("id is null"), allowMissingColumns=True)
+    return rows.select("id", "text", "spans").mapInArrow(
         _cut, "doc_id bigint, n_words bigint, n_removed bigint, text string"
     )
