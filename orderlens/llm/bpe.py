@@ -9,6 +9,7 @@ join and where the text has no place to split at.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -17,6 +18,9 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from orderlens.llm.wordhash import blocks
 
 #: Characters in each part of a long text; shorter texts are encoded at once.
 PART_CHARS = 20_000
@@ -103,12 +107,17 @@ def load_bpe(path: str) -> Bpe:
     return Bpe(Path(path).read_text(encoding="utf-8"))
 
 
-def _encoded(bpe: Bpe, text: Column) -> Column:
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([bpe.encode(t or "").tobytes() for t in texts.to_pylist()], pa.binary())
+def _with_ids(rows: DataFrame, bpe: Bpe, drop_text: bool) -> DataFrame:
+    """Add the token ids of the column ``text``, a few megabytes of text at a time."""
+    names = [c for c in rows.columns if c != "text" or not drop_text]
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch["text"]):
+                ids = [bpe.encode(t or "").tobytes() for t in batch["text"][part].to_pylist()]
+                yield pa.RecordBatch.from_arrays([*(batch[c][part] for c in names), pa.array(ids, pa.binary())], [*names, "ids"])
 
-    return encode(text)
+    return rows.mapInArrow(encode, StructType([*(rows.schema[c] for c in names), StructField("ids", BinaryType())]))
 
 
 def bpe_encode(docs: DataFrame, bpe: Bpe, id_col: str = "doc_id", text_col: str = "text", part_chars: int = PART_CHARS) -> DataFrame:
@@ -119,7 +128,7 @@ def bpe_encode(docs: DataFrame, bpe: Bpe, id_col: str = "doc_id", text_col: str
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.length("text") > part_chars, F.lit(False))
-    short = docs.filter(~is_long).select("doc_id", _encoded(bpe, F.col("text")).alias("ids"))
+    short = _with_ids(docs.filter(~is_long), bpe, drop_text=True)
 
     part = F.transform(
         F.sequence(F.lit(0), F.floor((F.length("text") - 1) / part_chars)),
@@ -131,7 +140,6 @@ def bpe_encode(docs: DataFrame, bpe: Bpe, id_col: str = "doc_id", text_col: str
         .select("row", "doc_id", F.explode(part).alias("one"))
         .select("row", "doc_id", "one.part", "one.text")
         .repartition("row", "part")
-        .withColumn("ids", _encoded(bpe, F.col("text")))
     )
 
     def join(table: pa.Table) -> pa.Table:
@@ -140,7 +148,7 @@ def bpe_encode(docs: DataFrame, bpe: Bpe, id_col: str = "doc_id", text_col: str
         return pa.table({"doc_id": table["doc_id"][:1], "ids": pa.array([ids.tobytes()], pa.binary())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return short.union(parts.groupBy("row").applyInArrow(join, f"doc_id {kind}, ids binary"))
+    return short.union(_with_ids(parts, bpe, drop_text=False).groupBy("row").applyInArrow(join, f"doc_id {kind}, ids binary"))
 
 
 def bpe_decode(bpe: Bpe, ids: Column) -> Column:
@@ -148,6 +156,8 @@ def bpe_decode(bpe: Bpe, ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else bpe.decode(np.frombuffer(x, dtype="<u4")) for x in rows.to_pylist()], pa.string())
+        read = lambda x: None if x is None else bpe.decode(np.frombuffer(x, dtype="<u4"))
+        parts = [pa.array(map(read, rows[at : at + 500].to_pylist()), pa.string()) for at in range(0, len(rows), 500)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return decode(ids)
