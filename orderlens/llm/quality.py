@@ -47,7 +47,7 @@ class QualityModel(NamedTuple):
 
     def reaches(self, texts: pa.Array) -> np.ndarray:
         """For each text the probability of each grade but the lowest, or a higher one."""
-        parts = [means(features(texts[part]), self.weights) for part in blocks(texts)]
+        parts = [means(features(texts[part]), self.weights) for part in blocks(texts, 500_000)]
         return _logistic(np.concatenate([np.zeros(0), *parts])[:, None] - self.thresholds)
 
 

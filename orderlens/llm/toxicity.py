@@ -39,7 +39,7 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; null counts as an empty text."""
-        parts = [means(_bag(texts[part]), self.odds) for part in blocks(texts)]
+        parts = [means(_bag(texts[part]), self.odds) for part in blocks(texts, 500_000)]
         return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *parts]) + self.base, -50, 50)))
 
 
