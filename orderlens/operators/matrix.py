@@ -54,11 +54,6 @@ def to_entries(wide: DataFrame, index: str = "_c0") -> DataFrame:
     return exploded.select("i", F.col("j").cast("bigint").alias("j"), _checked(F.col("v")).alias("v"))
 
 
-def combine(entries: DataFrame) -> DataFrame:
-    """Add up entries with equal coordinates."""
-    return entries.groupBy("i", "j").agg(F.sum("v").alias("v"))
-
-
 def merge_rows(wide: DataFrame, index: str = "_c0") -> DataFrame:
     """Add up wide rows that share an index, cell by cell."""
     cols = value_columns(wide, index)
@@ -79,42 +74,24 @@ def multiply(
 ) -> DataFrame:
     """``A x B`` for entries ``a(i, j, v)`` and ``b(i, j, v)``; the result is ``(i, j, v)``.
 
-    When ``b`` has at most ``broadcast_max_entries`` entries (checked with a count), it is
-    broadcast: every task multiplies its slice of ``a`` locally and partial sums per
-    ``(i, j)`` are combined before the only shuffle. Larger right operands go through a
-    block product (:func:`multiply_blocks`), because a shuffle join on the inner index would
-    put whole columns of ``a`` into a few tasks. A caller that knows an upper bound on the
-    entries of ``b`` passes it as ``right_entries`` to skip the count.
+    The result has a cell wherever ``a`` and ``b`` have entries to multiply, also if it adds up to
+    zero. Partial sums per ``(i, j)`` are combined before they are shuffled. When ``b`` has at most
+    ``broadcast_max_entries`` entries (checked with a count), it is broadcast, so that only these
+    sums move; otherwise the engine joins both operands on the inner index and splits indices that
+    hold many entries. A caller that knows an upper bound on the entries of ``b`` passes it as
+    ``right_entries`` to skip the count.
     """
     left = a.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("x"))
     right = b.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("y"))
     size = b.count() if right_entries is None else right_entries
-    if size > broadcast_max_entries:
-        return multiply_blocks(a, b)
-    products = left.join(F.broadcast(right), "k").select(
+    if size <= broadcast_max_entries:
+        right = F.broadcast(right)
+    products = left.join(right, "k").select(
         "i", "j", (F.col("x") * F.col("y")).alias("p")
     )
     return products.groupBy("i", "j").agg(F.sum("p").alias("v"))
 
 
-def multiply_blocks(a: DataFrame, b: DataFrame, block: int = 1024) -> DataFrame:
-    """Block product for two large operands, through MLlib's ``BlockMatrix``.
-
-    Blocks of ``block x block`` cells are paired by block index, so the work spreads over
-    (row blocks x column blocks) tasks whatever the inner size.
-    """
-    from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
-
-    def entries(df: DataFrame) -> CoordinateMatrix:
-        rdd = df.select("i", "j", "v").rdd.map(lambda r: MatrixEntry(r[0], r[1], r[2]))
-        return CoordinateMatrix(rdd)
-
-    product = entries(a).toBlockMatrix(block, block).multiply(entries(b).toBlockMatrix(block, block))
-    spark = a.sparkSession
-    rows = product.toCoordinateMatrix().entries.map(lambda e: (int(e.i), int(e.j), float(e.value)))
-    return spark.createDataFrame(rows, "i bigint, j bigint, v double")
-
-
 def to_wide(
     entries: DataFrame,
     n_rows: int,

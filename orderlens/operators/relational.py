@@ -11,12 +11,13 @@ from orderlens.functions.money import exact, round_money
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose key matches no ``parent`` key; a null child key never matches.
 
-    The parent side is reduced to its distinct keys first, so repeated parent rows cost
-    nothing in the join. Adaptive execution broadcasts it when it is small and splits skewed
-    child keys otherwise.
+    Adaptive execution splits keys that hold many child rows. Rows with a null key can't match, so
+    a second join column spreads them over all tasks. A caller whose parent repeats its keys many
+    times reduces it to distinct keys first.
     """
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
-    return child.join(keys, F.col(child_key) == F.col("_parent_key"), "left_anti")
+    keys = parent.select(F.col(parent_key).alias("_parent_key"), F.lit(0).cast("bigint").alias("_parent_spread"))
+    spread = F.when(F.col(child_key).isNull(), F.xxhash64(*child.columns)).otherwise(F.lit(0).cast("bigint"))
+    return child.join(keys, (F.col(child_key) == F.col("_parent_key")) & (spread == F.col("_parent_spread")), "left_anti")
 
 
 def reconcile(

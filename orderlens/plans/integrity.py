@@ -77,7 +77,7 @@ def orphan_client_summary(orders: DataFrame, registry: DataFrame) -> DataFrame:
 def inactive_registered_clients(registry: DataFrame, orders: DataFrame) -> DataFrame:
     """Registered ids that placed no order, with how many registry rows carry each."""
     records = registry.groupBy("id").agg(F.count(F.lit(1)).alias("records"))
-    buyers = orders.select("client_id").where(F.col("client_id").isNotNull())
+    buyers = orders.select("client_id").where(F.col("client_id").isNotNull()).distinct()
     return orphans(records, buyers, "id", "client_id").select("id", "records")
 
 

@@ -206,3 +206,26 @@ def test_image_reports_match_python_reader_on_whole_table(spark, odd):
     assert {k: v[0] for k, v in got.items()} == dict(summary)
     for key, (_, px) in got.items():
         assert px == (pixels[key] if key[1] else None)
+
+
+def test_header_is_read_without_its_comments(spark):
+    """Headers made up for this test: short ones with digits in a comment, and very long ones."""
+    import base64
+
+    from orderlens.functions.netpbm import header_metadata
+
+    headers = {
+        b"P4\n# scanned by unit-22\n1 8\n\xff\x00": None,
+        b"P5 # 7 8 9\n3 4 255\n\x80": ("P5", 3, 4, 255),
+        b"P5" + b"\n" * 20_000 + b"3 4" + b"\n# 1" * 20_000 + b"\n255\n": ("P5", 3, 4, 255),
+    }
+    data = [(i, base64.b64encode(h).decode()) for i, h in enumerate(headers)]
+    df = spark.createDataFrame(data, "i int, data string").select("i", header_metadata(F.col("data")).alias("m"))
+    assert [r.m and tuple(r.m) for r in df.orderBy("i").collect()] == list(headers.values())
+
+
+def test_time_with_a_final_line_break_is_rejected(spark):
+    from orderlens.functions.timeparts import parse_local_datetime
+
+    df = spark.createDataFrame([("2018-03-05T07:08:09\n",), ("2018-03-05T07:08:09",)], "t string")
+    assert [r[0] is None for r in df.select(parse_local_datetime("t")).collect()] == [True, False]

@@ -102,17 +102,17 @@ def test_csv_round_trip_keeps_every_cell(spark, sf001, out_dir):
     assert got == original
 
 
-def test_block_product_for_large_operands_matches_numpy(spark):
+@pytest.mark.parametrize("bound", [0, 1000])  # 0: the right operand is too large to broadcast
+def test_product_has_every_cell_also_zeros(spark, bound):
     rng = np.random.default_rng(3)
     a = rng.integers(-4, 5, size=(7, 5)).astype(float)
     b = rng.integers(-4, 5, size=(5, 6)).astype(float)
+    a[2] = 0  # a row of zeros, and one whose products cancel out
+    a[3], b[1] = [1, 1, 0, 0, 0], -b[0]
     ea = mx.to_entries(wide(spark, [(i, *a[i]) for i in range(7)]))
     eb = mx.to_entries(wide(spark, [(i, *b[i]) for i in range(5)]))
-    got = np.zeros((7, 6))
-    # A bound of 0 entries sends the product through the block path.
-    for r in mx.multiply(ea, eb, broadcast_max_entries=0).collect():
-        got[r.i, r.j] += r.v
-    assert np.allclose(got, a @ b)
+    got = {(r.i, r.j): r.v for r in mx.multiply(ea, eb, broadcast_max_entries=bound).collect()}
+    assert got == {(i, j): v for (i, j), v in np.ndenumerate(a @ b)}
 
 
 def test_gram_paths_agree_with_numpy(spark):
