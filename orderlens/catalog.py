@@ -230,6 +230,16 @@ def inactive_registered_clients(spark, data_dir) -> DataFrame:
     )
 
 
+def registry_latest_version(spark, data_dir) -> DataFrame:
+    """The latest record of every client, to join against instead of all versions."""
+    return integrity.registry_latest_version(tables.read_table(spark, data_dir, "client_registry_log"))
+
+
+def order_price_outliers(spark, data_dir) -> DataFrame:
+    """Orders whose unit price is more than ten times off the product's usual price."""
+    return integrity.order_price_outliers(tables.client_orders(spark, data_dir))
+
+
 def client_registry_conflicts(spark, data_dir) -> DataFrame:
     """Client ids recorded more than once with differing details."""
     return integrity.client_registry_conflicts(tables.client_registry(spark, data_dir))

@@ -74,6 +74,30 @@ def orphan_client_summary(orders: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def registry_latest_version(log: DataFrame) -> DataFrame:
+    """One row per client id: the whole record with the highest ``ingest_seq``.
+
+    Details that the latest record lacks stay null; they are not filled from earlier ones.
+    """
+    columns = ["id", "name", "gender", "country", "registration_date", "ingest_seq", "received_at"]
+    latest = F.max(F.struct("ingest_seq", *(c for c in columns if c != "ingest_seq"))).alias("latest")
+    return log.groupBy("id").agg(latest).select(*(F.col("latest")[c].alias(c) for c in columns))
+
+
+def order_price_outliers(orders: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Order rows whose unit price is over ``factor`` times the product's usual price, or under its ``factor``-th part.
+
+    The usual price is the exact lower median over the product's rows. Rows without a total or with
+    a quantity of 0 or less have no unit price and are left out.
+    """
+    priced = orders.filter("quantity > 0 and total is not null").withColumn("unit_price", F.col("total") / F.col("quantity"))
+    usual = priced.groupBy("product_id").agg(F.expr("percentile_disc(0.5) within group (order by unit_price)").alias("usual_price"))
+    far = (F.col("unit_price") > factor * F.col("usual_price")) | (F.col("unit_price") * factor < F.col("usual_price"))
+    return priced.join(usual, "product_id").filter(far).select(
+        "id", "client_id", "product_id", "quantity", "total", "unit_price", "usual_price"
+    )
+
+
 def inactive_registered_clients(registry: DataFrame, orders: DataFrame) -> DataFrame:
     """Registered ids that placed no order, with how many registry rows carry each."""
     records = registry.groupBy("id").agg(F.count(F.lit(1)).alias("records"))

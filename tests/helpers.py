@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "orderlens" / "plans" / "sql"
-TABLES = ["client_orders", "stock_orders", "client_registry", "profiles", "matrix_left", "matrix_right"]
+TABLES = ["client_orders", "stock_orders", "client_registry", "client_registry_log", "profiles", "matrix_left", "matrix_right"]
 
 
 def norm(v):
