@@ -174,7 +174,7 @@ def _spend_per_client(orders: DataFrame) -> DataFrame:
     return (
         orders.where(F.col("client_id").isNotNull())
         .groupBy("client_id")
-        .agg(F.count(F.lit(1)).alias("order_rows"), F.sum("total").alias("spend"))
+        .agg(F.count(F.lit(1)).alias("order_rows"), F.sum(exact("total")).cast("double").alias("spend"))
     )
 
 

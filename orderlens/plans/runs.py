@@ -67,7 +67,7 @@ def calendar_totals(orders: DataFrame) -> DataFrame:
     ).agg(
         F.sum("quantity").alias("total_items"),
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum("total").alias("total_spent"),
+        F.sum(exact("total")).cast("double").alias("total_spent"),
         F.grouping("weekday").alias("_no_weekday"),
     )
     return agg.withColumn(

@@ -123,7 +123,7 @@ def top_clients_by_month_orders(orders: DataFrame, k: int = 10) -> DataFrame:
 def top_clients_by_month_spent(orders: DataFrame, k: int = 10) -> DataFrame:
     """For each month name (years pooled), the ``k`` clients with the highest unrounded spend."""
     agg = _month_orders(orders).groupBy("month", "client_id").agg(
-        F.sum("total").alias("total_spent")
+        F.sum(exact("total")).cast("double").alias("total_spent")
     )
     return rank_month_spent(agg, k)
 

@@ -250,3 +250,15 @@ def test_country_key_trims_unicode_space_and_lowers(spark):
     rows = [("a", 1, 1, 1, 2.0, None), ("b", 2, 1, 1, 3.0, None), ("c", 9, 1, 1, 4.0, None)]
     got = {r.country: (r.order_rows, r.clients, r.revenue) for r in integrity.country_revenue(orders(spark, rows), reg).collect()}
     assert got == {"chile": (1, 1, 2.0), "éire": (1, 1, 3.0)}
+
+
+def test_equal_spend_ranks_by_client_id_however_it_adds_up(spark):
+    """0.1 + 0.2 + 0.3 ties with 0.6, although the doubles differ."""
+    from orderlens.plans.sales import top_clients_by_month_spent
+
+    rows = [(1, 0.6), (2, 0.1), (2, 0.2), (2, 0.3)]
+    orders = spark.createDataFrame(
+        [(f"ORD-{i}", c, 1, 1, t, "2018-03-05T07:08:09") for i, (c, t) in enumerate(rows)],
+        "id string, client_id bigint, product_id bigint, quantity bigint, total double, timestamp string",
+    )
+    assert [r.client_id for r in top_clients_by_month_spent(orders, k=1).collect()] == [1]
