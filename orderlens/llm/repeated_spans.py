@@ -5,26 +5,30 @@ several documents belongs to a repeated passage, and its source is the smallest
 that follow one another in a document and have the same source form a path, which is compacted into
 one span.
 
-Few edges repeat, so most never leave their task. Each run of words is marked by the smallest hash of
-the short runs in it. Equal edges have equal marks, so only edges whose mark occurs in two documents
-have to be compared. The mark also doubles the length of the edge's hash to 128 bits.
+Documents are dealt into blocks of bounded size. A block sends each edge at most twice, with the
+smallest and the largest id that it has there, so neither many copies of a document nor a passage in
+very many of them fill a task. Most edges are never sent. Each run of words is marked by the smallest
+hash of the short runs in it. Equal edges have equal marks, so only edges whose mark occurs in two
+documents have to be compared. The mark also lengthens the edge's hash to 96 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.wordhash import Words, blocks, sequences, words
-from orderlens.sources.storage import shared_root
 
 #: Words in a repeated passage, at least, and in the short runs that mark it.
 SPAN, MARK = 13, 5
+#: Bytes of text in a block of documents, on average.
+BLOCK = 32_000_000
 
 
 def edges(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,107 +46,188 @@ def edges(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs, lowest, at
 
 
-def _overview(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each text the number of words, the digest of its words and the marks of its edges."""
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            found = words(batch["text"][block])
-            _, marks, at = edges(found)
-            first = np.searchsorted(at, found.first)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "id": batch["id"][block],
-                    "n_words": pa.array(np.diff(found.first), pa.int64()),
-                    "digest": pa.array([xxhash.xxh3_128_digest(found.hashes[a:b].tobytes()) for a, b in zip(found.first[:-1], found.first[1:], strict=True)], pa.binary()),
-                    "marks": pa.array([np.unique(marks[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)], pa.list_(pa.int64())),
-                }
-            )
-
-
-def _marked_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The edges whose mark is one of those listed beside their text."""
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            found = words(batch["text"][block])
+class _Part(NamedTuple):
+    """A few megabytes of a block's texts, with the edges of those that have an id."""
+
+    rows: pa.RecordBatch
+    words: Words
+    edges: np.ndarray
+    marks: np.ndarray
+    at: np.ndarray
+    text: np.ndarray
+    ids: np.ndarray
+
+
+def _parts(block: pa.Table) -> Iterator[_Part]:
+    for batch in block.to_batches():
+        for part in blocks(batch["text"]):
+            rows = batch.slice(part.start, part.stop - part.start)
+            found = words(rows["text"])
             runs, marks, at = edges(found)
             text = found.text_of_word()[at]
-            first = np.searchsorted(text, np.arange(len(found.first)))
-            for i, wanted in enumerate(batch["marks"][block]):
-                own = slice(first[i], first[i + 1])
-                hit = np.flatnonzero(np.isin(marks[own], wanted.values.to_numpy().view(np.uint64)))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": pa.array(np.full(len(hit), batch["id"][block][i].as_py()), pa.int64()),
-                        "at": pa.array((at[own][hit] - found.first[i]).astype(np.int32), pa.int32()),
-                        "edge": pa.array(runs[own][hit].view(np.int64), pa.int64()),
-                        "mark": pa.array(marks[own][hit].view(np.int64), pa.int64()),
-                    }
-                )
-
-
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text without the words of the listed spans."""
-    for batch in batches:
-        rows = []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-            kept = (text or "").encode().split()
-            n = len(kept)
-            if spans:
-                gone = np.zeros(n, dtype=bool)
-                for span in spans:
-                    gone[span["first"] : span["first"] + span["length"]] = True
-                kept = [w for w, cut in zip(kept, gone.tolist(), strict=True) if not cut]
-            rows.append((n, n - len(kept), b" ".join(kept).decode()))
-        columns = zip(*rows, strict=True) if rows else [[]] * 3
-        arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["id"], *arrays], ["doc_id", "n_words", "n_removed", "text"])
+            known = rows["id"].is_valid().to_numpy(zero_copy_only=False)[text]
+            ids = rows["id"].fill_null(0).to_numpy()[text]
+            yield _Part(rows, found, runs[known], marks[known], at[known], text[known], ids[known])
+
+
+def _joined(parts: list, dtype: type) -> np.ndarray:
+    """One array of all parts, which are arrays or the bytes of arrays."""
+    parts = [np.frombuffer(p, dtype) if isinstance(p, bytes) else p for p in parts]
+    return np.concatenate([np.zeros(0, dtype), *parts])
+
+
+def _places(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the values are in ``known``, which is sorted, and where."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    hit = np.flatnonzero(known[place] == values)
+    return hit, place[hit]
+
+
+def _dealt(block: int, keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:
+    """A row for each bucket of keys, with the bytes of its part of every column."""
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    numbers, first = np.unique(bucket[order], return_index=True)
+    packed = {n: pa.array([x.tobytes() for x in np.split(c[order], first)[1:]], pa.binary()) for n, c in columns.items()}
+    return pa.table({"block": pa.array(np.full(len(numbers), block), pa.int64()), "bucket": numbers, **packed})
+
+
+def _shared_marks(sent: pa.Table) -> pa.Table:
+    """For each block those of its marks that were sent more than once."""
+    rows = [np.frombuffer(x, np.uint64) for x in sent["marks"].to_pylist()]
+    every = np.sort(np.concatenate(rows))
+    shared = np.unique(every[1:][every[1:] == every[:-1]])
+    marks = [np.unique(row[_places(row, shared)[0]]).tobytes() for row in rows]
+    return pa.table({"block": sent["block"], "marks": pa.array(marks, pa.binary())})
+
+
+def _earlier_sources(sent: pa.Table) -> pa.Table:
+    """For each block those of its edges that a smaller id has, with the smallest such id."""
+    rows = sent["edges"].to_pylist()
+    found, checks, ids = (_joined(sent[c].to_pylist(), t) for c, t in (("edges", np.uint64), ("checks", np.uint32), ("ids", np.int64)))
+    order = np.lexsort((ids, checks, found))
+    new = np.append(True, (np.diff(found[order]) != 0) | (np.diff(checks[order]) != 0))
+    sources = np.empty_like(ids)
+    sources[order] = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = ids > sources
+    ends = np.cumsum([len(row) // 8 for row in rows])[:-1]
+    columns = {
+        name: pa.array([x[hit].tobytes() for x, hit in zip(np.split(values, ends), np.split(later, ends), strict=True)], pa.binary())
+        for name, values in (("edges", found), ("sources", sources))
+    }
+    return pa.table({"block": sent["block"], **columns})
+
+
+def _in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Documents with the number of their block, and how many blocks there are."""
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    n = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK + 1
+    spread = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    return docs.withColumn("block", F.pmod(spread, F.lit(n))), n
+
+
+def _repeated_edges(docs: DataFrame, n_blocks: int) -> DataFrame:
+    """For each block the edges that a smaller id has, with their sources."""
+    buckets = n_blocks // 2 + 1
+
+    def send_marks(block: pa.Table) -> pa.Table:
+        every = []
+        for part in _parts(block):
+            new = np.append(True, (np.diff(part.marks) != 0) | (np.diff(part.text) != 0))[: len(part.marks)]
+            marks, text = part.marks[new], part.text[new]
+            order = np.lexsort((marks, text))
+            marks, text = marks[order], text[order]
+            every.append(marks[np.append(True, (np.diff(marks) != 0) | (np.diff(text) != 0))[: len(marks)]])
+        marks = np.sort(_joined(every, np.uint64))
+        marks = marks[np.append([True, True], marks[2:] != marks[:-2])[: len(marks)]]  # twice is enough
+        return _dealt(block["block"][0].as_py(), marks, buckets, marks=marks)
+
+    def send_edges(block: pa.Table, shared: pa.Table) -> pa.Table:
+        wanted = np.sort(_joined(shared["marks"].to_pylist(), np.uint64))
+        found, checks, ids = [], [], []
+        for part in _parts(block):
+            hit, _ = _places(part.marks, wanted)
+            found.append(part.edges[hit])
+            checks.append(part.marks[hit].astype(np.uint32))
+            ids.append(part.ids[hit])
+        found, checks, ids = _joined(found, np.uint64), _joined(checks, np.uint32), _joined(ids, np.int64)
+        order = np.lexsort((ids, found))
+        found, checks, ids = found[order], checks[order], ids[order]
+        new = np.append(True, np.diff(found) != 0)[: len(found)]
+        last = np.append(new[1:], True)[: len(found)]
+        ends = new | (last & (ids != ids[np.flatnonzero(new)[np.cumsum(new) - 1]]))
+        number = block["block"][0].as_py() if len(block) else 0
+        return _dealt(number, found[ends], buckets, edges=found[ends], checks=checks[ends], ids=ids[ends])
+
+    marks = docs.groupBy("block").applyInArrow(send_marks, "block bigint, bucket bigint, marks binary")
+    shared = marks.groupBy("bucket").applyInArrow(_shared_marks, "block bigint, marks binary")
+    sent = docs.groupBy("block").cogroup(shared.groupBy("block"))
+    sent = sent.applyInArrow(send_edges, "block bigint, bucket bigint, edges binary, checks binary, ids binary")
+    return sent.groupBy("bucket").applyInArrow(_earlier_sources, "block bigint, edges binary, sources binary")
+
+
+def _with_sources(block: pa.Table, repeated: pa.Table) -> Iterator[tuple[_Part, np.ndarray, np.ndarray]]:
+    """Parts of a block, which of their edges a smaller id has, and the sources of these."""
+    known, sources = _joined(repeated["edges"].to_pylist(), np.uint64), _joined(repeated["sources"].to_pylist(), np.int64)
+    order = np.argsort(known)
+    known, sources = known[order], sources[order]
+    for part in _parts(block):
+        hit, place = _places(part.edges, known)
+        later = part.ids[hit] > sources[place]
+        yield part, hit[later], sources[place[later]]
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``SPAN`` or more words that also stand in a document with a smaller id.
 
-    Returns ``doc_id``, ``first_word``, ``n_words`` and ``source_id``, the smallest id with the passage. Passages of one document may overlap if their sources differ. Words are split at ASCII
-    white space and compared as they are. Null texts have no words; rows without an id are neither
-    searched nor sources, and rows that repeat an id are one document.
+    Returns ``doc_id``, ``first_word``, ``n_words`` and ``source_id``, the smallest id with the passage.
+    Passages of one document may overlap if their sources differ. Words are split at ASCII white space
+    and compared as they are. Null texts have no words; rows without an id are neither searched nor
+    sources, and rows that repeat an id don't count as sources of each other.
     """
-    spark = docs.sparkSession
-    shared_root(spark)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    overview = docs.mapInArrow(_overview, "id bigint, n_words bigint, digest binary, marks array<bigint>")
-    overview = overview.filter(f"n_words >= {SPAN}").checkpoint()
-
-    # A copy of a whole document is one span, so that large groups of copies add no edges.
-    originals = overview.groupBy("digest").agg(F.min("id").alias("source"))
-    copies = overview.join(originals, "digest").filter("id > source").select("id", "n_words", "source")
-    marks = overview.join(originals.select(F.col("source").alias("id"), "digest"), ["id", "digest"], "left_semi")
-    marks = marks.select("id", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").count().filter("count > 1")
-    wanted = marks.join(shared.select("mark"), "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
-
-    found = docs.join(wanted, "id").mapInArrow(_marked_edges, "id bigint, at int, edge bigint, mark bigint")
-    sources = found.groupBy("edge", "mark").agg(F.min("id").alias("source"))
-    repeated = found.join(sources, ["edge", "mark"]).filter("id > source").select("id", "at", "source").distinct()
-    path = F.col("at") - F.row_number().over(Window.partitionBy("id", "source").orderBy("at"))
-    spans = (
-        repeated.withColumn("path", path)
-        .groupBy("id", "source", "path")
-        .agg(F.min("at").cast("long").alias("first_word"), (F.count("*") + SPAN - 1).alias("n_words"))
-        .select(F.col("id").alias("doc_id"), "first_word", "n_words", F.col("source").alias("source_id"))
-    )
-    return spans.union(copies.select("id", F.lit(0).cast("long").alias("first_word"), "n_words", "source"))
+
+    def spans(block: pa.Table, repeated: pa.Table) -> pa.Table:
+        found = [np.zeros((4, 0), np.int64)]
+        for part, hit, sources in _with_sources(block, repeated):
+            at, text = part.at[hit], part.text[hit]
+            goes_on = (np.diff(at) == 1) & (np.diff(text) == 0) & (np.diff(sources) == 0)
+            first = np.flatnonzero(np.append(True, ~goes_on)[: len(at)])
+            length = np.diff(np.append(first, len(at))) + SPAN - 1
+            found.append(np.stack([part.ids[hit][first], at[first] - part.words.first[text[first]], length, sources[first]]))
+        return pa.table(dict(zip(("doc_id", "first_word", "n_words", "source_id"), np.concatenate(found, axis=1), strict=True)))
+
+    docs, n = _in_blocks(docs, id_col, text_col)
+    both = docs.groupBy("block").cogroup(_repeated_edges(docs, n).groupBy("block"))
+    return both.applyInArrow(spans, "doc_id bigint, first_word bigint, n_words bigint, source_id bigint")
 
 
 def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document without the words that ``repeated_spans`` finds in it.
+    """Every document without the words of the passages that ``repeated_spans`` finds in it.
 
     Returns a row for each input row: ``doc_id``, ``n_words`` (before), ``n_removed`` and ``text`` (the
     words that are left, joined by single spaces; empty if there are none).
     """
-    span = F.struct(F.col("first_word").alias("first"), F.col("n_words").alias("length"))
-    spans = repeated_spans(docs, id_col, text_col).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(span).alias("spans"))
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    with_id = docs.filter("id is not null").join(spans, "id", "left")  # shares its shuffle with the search
-    rows = with_id.unionByName(docs.filter("id is null"), allowMissingColumns=True)
-    return rows.select("id", "text", "spans").mapInArrow(
-        _cut, "doc_id bigint, n_words bigint, n_removed bigint, text string"
-    )
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
+
+    def cut(block: pa.Table, repeated: pa.Table) -> pa.Table:
+        done = []
+        for part, hit, _ in _with_sources(block, repeated):
+            first = part.words.first
+            change = np.zeros(len(part.words.hashes) + 1, dtype=np.int64)
+            change[part.at[hit]] += 1
+            change[part.at[hit] + SPAN] -= 1
+            kept = np.cumsum(change)[:-1] == 0
+            before = np.append(0, np.cumsum(kept))[first]
+            texts = [
+                b" ".join(compress((text or "").encode().split(), kept[a:b].tolist())).decode()
+                for text, a, b in zip(part.rows["text"].to_pylist(), first[:-1], first[1:], strict=True)
+            ]
+            columns = [part.rows["id"], np.diff(first), np.diff(first) - np.diff(before), texts]
+            done.append(pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema))
+        return pa.Table.from_batches(done, schema)
+
+    docs, n = _in_blocks(docs, id_col, text_col)
+    both = docs.groupBy("block").cogroup(_repeated_edges(docs, n).groupBy("block"))
+    return both.applyInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
