@@ -47,6 +47,9 @@ def approx_total_percentiles_by_hour(orders: DataFrame, accuracy: int = 10_000)
 def order_sample(orders: DataFrame, fraction: float = 0.001, seed: int = 20170101) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    The same seed over the same input files gives the same rows.
+    A row is chosen by its place: the name of its Parquet file and its position there. So the same
+    seed over the same files gives the same rows, however the files are split into tasks, and
+    repeated rows are chosen independently. ``orders`` has to come straight from Parquet files.
     """
-    return orders.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return orders.where(F.pmod(place, F.lit(10**12)) < round(fraction * 10**12))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import month_name, parse_local_datetime
@@ -91,12 +91,15 @@ def write_layout_reports(orders: DataFrame, folder: str, n: int = LAYOUT_PARTITI
     return profile
 
 
-def layout_report_rows(spark: SparkSession, folder: str, n: int = LAYOUT_PARTITIONS) -> DataFrame:
-    """``(output, rows)``: data rows found in each written layout report."""
+def layout_report_rows(
+    spark: SparkSession, folder: str, n: int = LAYOUT_PARTITIONS, rows: Column | None = None
+) -> DataFrame:
+    """``(output, rows)``: data rows found in each written layout report, or another aggregate."""
+    rows = F.count(F.lit(1)) if rows is None else rows
     parts = []
     for name in ("scan", "range_id", f"round_robin_{n}", f"range_client_{n}", f"range_product_month_{n}"):
         back = files.read_csv(spark, f"{folder}/{name}", schema="partition_size int", header=True)
-        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
+        parts.append(back.agg(rows.alias("rows")).select(F.lit(name).alias("output"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

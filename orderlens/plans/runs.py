@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from orderlens.functions import (
     exact,
@@ -133,8 +132,10 @@ def sales_insights(
 ) -> dict[str, DataFrame]:
     """Hourly spending, best-seller discounts and order distribution from one read of orders.
 
-    The latest order time is found once (a one-column scan) and reused as a literal.
+    The columns that the reports need are stored once, since the window of the discounts depends on
+    the latest order time of all rows.
     """
+    orders = files.checkpointed(orders.select("timestamp", "product_id", "client_id", "quantity", "total"))
     latest = orders.agg(F.max(parse_local_datetime("timestamp"))).first()[0]
     # The value travels as ISO text: a Python datetime literal would pass through time zones.
     cutoff = (
@@ -200,57 +201,53 @@ def order_integrity_run(
 ) -> DataFrame:
     """Write best clients, unknown-client orders and stock checks; report ``(report, rows)``.
 
-    Each input is read once. The orders' aggregate (:func:`integrity_totals`) is persisted for
-    the run, memory first and then disk, and released at the end; lost blocks are recomputed
-    from the scan. Unknown-client orders come back from the per-order counts, one row per
-    original row.
+    Each input is read once: the orders' aggregate (:func:`integrity_totals`) and the registry are
+    stored in the shared folder and used for all reports. Unknown-client orders come back from the
+    per-order counts, one row per original row.
     """
     storage.claim_run_folder(spark, folder)
-    totals = integrity_totals(orders).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_client = totals.where(F.col("_set") == 3).select(
-            "client_id",
-            F.col("rows").alias("total_transactions"),
-            F.col("amount").alias("total_amount"),
-            F.col("units").alias("total_products"),
-        )
-        sold = totals.where((F.col("_set") == 5) & F.col("product_id").isNotNull()).select(
-            "product_id", F.col("units").alias("total_sold")
-        )
-        bought = (
-            stock.where(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(F.sum("quantity").alias("total_bought"))
-        )
-        keys = totals.where(F.col("_set") == 2).select("client_id", "id", "rows")
-        invalid = (
-            integrity.orphans(keys, registry, "client_id", "id")
-            .select("client_id", "id", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int"))))
-            .select(F.col("client_id").alias("invalid_client_id"), F.col("id").alias("order_id"))
-        )
-        reports = {
-            "best_clients": (integrity.rank_best_clients(per_client, registry), True),
-            "invalid_client_orders": (invalid, False),
-            "stock_reconciliation": (reconcile(bought, sold, "product_id", "inner"), False),
-        }
-        parts = []
-        for name, (report, single) in reports.items():
-            path = files.write_csv(report, f"{folder}/{name}", single_file=single)
-            parts.append(_rows_written(spark, path, report.schema, "report", name))
-        recon = files.read_csv(
-            spark,
-            f"{folder}/stock_reconciliation",
-            schema=reports["stock_reconciliation"][0].schema,
-            header=True,
-        )
-        parts.append(
-            recon.agg(F.count(F.when(~F.col("is_valid"), F.lit(1))).alias("rows")).select(
-                F.lit("stock_reconciliation_invalid").alias("report"), "rows"
-            )
+    totals, registry = files.checkpointed(integrity_totals(orders)), files.checkpointed(registry)
+    per_client = totals.where(F.col("_set") == 3).select(
+        "client_id",
+        F.col("rows").alias("total_transactions"),
+        F.col("amount").alias("total_amount"),
+        F.col("units").alias("total_products"),
+    )
+    sold = totals.where((F.col("_set") == 5) & F.col("product_id").isNotNull()).select(
+        "product_id", F.col("units").alias("total_sold")
+    )
+    bought = (
+        stock.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("total_bought"))
+    )
+    keys = totals.where(F.col("_set") == 2).select("client_id", "id", "rows")
+    invalid = (
+        integrity.orphans(keys, registry, "client_id", "id")
+        .select("client_id", "id", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int"))))
+        .select(F.col("client_id").alias("invalid_client_id"), F.col("id").alias("order_id"))
+    )
+    reports = {
+        "best_clients": (integrity.rank_best_clients(per_client, registry), True),
+        "invalid_client_orders": (invalid, False),
+        "stock_reconciliation": (reconcile(bought, sold, "product_id", "inner"), False),
+    }
+    parts = []
+    for name, (report, single) in reports.items():
+        path = files.write_csv(report, f"{folder}/{name}", single_file=single)
+        parts.append(_rows_written(spark, path, report.schema, "report", name))
+    recon = files.read_csv(
+        spark,
+        f"{folder}/stock_reconciliation",
+        schema=reports["stock_reconciliation"][0].schema,
+        header=True,
+    )
+    parts.append(
+        recon.agg(F.count(F.when(~F.col("is_valid"), F.lit(1))).alias("rows")).select(
+            F.lit("stock_reconciliation_invalid").alias("report"), "rows"
         )
-        return files.checkpointed(_manifest(parts))
-    finally:
-        totals.unpersist()
+    )
+    return files.checkpointed(_manifest(parts))
 
 
 # ---------------------------------------------------------------- layout study

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.sources import storage
 
@@ -31,22 +33,6 @@ def table_stream(
     return reader.format(fmt).load(folder)
 
 
-def bucket_of(key, buckets: int):
-    """Hash bucket ``0 .. buckets-1`` of a key column, stable across runs."""
-    from pyspark.sql import functions as F
-
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def read_keyed_table(spark: SparkSession, out: str, schema) -> DataFrame:
-    """A bucketed keyed table written by an upsert stream, without its bucket column."""
-    if not storage.path_exists(spark, out):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(out).drop("bucket").select(
-        *[f.name for f in spark.createDataFrame([], schema).schema.fields]
-    )
-
-
 PUBLISHED_MARKER = "_PUBLISHED"
 
 
@@ -135,6 +121,52 @@ def read_all_batches(spark: SparkSession, out: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(*batches)
 
 
+def _newest_rows(spark: SparkSession, out: str, key: str, schema: StructType, upto: int | None = None) -> DataFrame:
+    """The newest row of each key, from the last merged folder and the batches after it."""
+
+    def numbered(folder: str) -> dict[int, str]:
+        found = {int(path.rsplit("=", 1)[1]): path for path in published_batches(spark, folder)}
+        return {n: path for n, path in found.items() if upto is None or n <= upto}
+
+    merged, batches = numbered(f"{out}/merged"), numbered(f"{out}/batches")
+    last = max(merged, default=-1)
+    parts = [(f"{out}/merged", [merged[last]])] if merged else []
+    later = [path for n, path in batches.items() if n > last]
+    parts += [(f"{out}/batches", later)] if later else []
+    if not parts:
+        return spark.createDataFrame([], schema)
+    columns = [F.col(f"`{f.name}`") for f in schema.fields]
+    with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
+    rows = reduce(
+        DataFrame.unionByName,
+        (spark.read.schema(with_batch).option("basePath", base).parquet(*paths) for base, paths in parts),
+    )
+    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), "batch_id").alias("newest"))
+    return newest.select("newest.*")
+
+
+def publish_keyed_batch(batch: DataFrame, batch_id: int, out: str, key: str, merge_every: int) -> None:
+    """Add a batch of rows, each the new state of its key, to the keyed table at ``out``.
+
+    After every ``merge_every`` batches, the newest rows of all keys are written together, so that
+    readers never have to look at more batches than that.
+    """
+    spark = batch.sparkSession
+    target = batch_folder(f"{out}/batches", batch_id)
+    batch.write.mode("overwrite").parquet(target)
+    mark_published(spark, target)
+    if (batch_id + 1) % merge_every == 0:
+        merged = batch_folder(f"{out}/merged", batch_id)
+        if f"batch_id={batch_id:012d}" not in {p.rsplit("/", 1)[1] for p in published_batches(spark, f"{out}/merged")}:
+            _newest_rows(spark, out, key, batch.schema, batch_id).write.mode("overwrite").parquet(merged)
+            mark_published(spark, merged)
+
+
+def read_keyed_table(spark: SparkSession, out: str, schema: str, key: str = "client_id") -> DataFrame:
+    """The table that :func:`publish_keyed_batch` keeps at ``out``: the newest row of each key."""
+    return _newest_rows(spark, out, key, spark.createDataFrame([], schema).schema)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything present and stop."""
     query.awaitTermination()

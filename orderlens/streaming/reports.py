@@ -97,10 +97,13 @@ def invalid_client_orders(
 ) -> StreamingQuery:
     """Append every arriving order whose client is null or unknown; exactly once per row.
 
-    The registry is a fixed table read once and joined to each batch (stream-static anti
-    join); the file sink's commit log keeps replayed batches from appearing twice.
+    The registry is a fixed table: its ids are read once, before the stream starts, and joined to
+    each batch (stream-static anti join). The file sink's commit log keeps replayed batches from
+    appearing twice.
     """
-    flagged = integrity.invalid_client_orders(orders, registry)
+    from orderlens.sources.files import checkpointed
+
+    flagged = integrity.invalid_client_orders(orders, checkpointed(registry.select("id").distinct()))
     w = flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start(out)
@@ -145,29 +148,24 @@ def ingest_orders(orders: DataFrame, out: str, checkpoint: str, available_now: b
     return _start(validated, write, checkpoint, "append", available_now)
 
 
-UPSERT_BUCKETS = 64
-
-
 def client_spend_upsert(
     spark: SparkSession,
     orders: DataFrame,
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    buckets: int = UPSERT_BUCKETS,
+    merge_every: int = 20,
 ) -> StreamingQuery:
     """Merge each batch into a table keyed by client id (insert new, update existing).
 
     The running totals are Spark aggregation state; update mode hands each batch the full new
-    values of the clients it touched. The table at ``out`` is partitioned into ``buckets`` hash
-    buckets of the client id. Each batch reads only the buckets it touches (partition
-    pruning), replaces its clients' rows there, and writes those buckets back with dynamic
-    partition overwrite, so untouched buckets are never rewritten. The merged rows are
-    checkpointed before the write, because a write may not overwrite what it is reading.
-    Replaying a batch writes the same values again, so it never counts twice.
+    values of the clients it touched. These are added to the table under the batch's number, and
+    :func:`orderlens.streaming.io.read_keyed_table` takes the newest row of each client. Every
+    ``merge_every`` batches, the newest rows of all clients go to a new folder, which readers use once
+    it is complete. Nothing that holds the only copy of a client is ever replaced, so a crash at any
+    point loses none, and a replayed batch writes the same values again.
     """
-    from orderlens.sources.files import checkpointed
-    from orderlens.streaming.io import bucket_of
+    from orderlens.streaming.io import publish_keyed_batch
 
     ts = parse_local_datetime("timestamp")
     agg = (
@@ -177,30 +175,13 @@ def client_spend_upsert(
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum("quantity").alias("units"),
-            F.sum(exact("total")).alias("spend"),
+            F.sum(exact("total")).cast("double").alias("spend"),
             F.min("order_ts").alias("first_order"),
             F.max("order_ts").alias("last_order"),
         )
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("spend", F.col("spend").cast("double")).withColumn(
-            "bucket", bucket_of(F.col("client_id"), buckets)
-        )
-        touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = updates
-        if storage.path_exists(spark, out):
-            current = spark.read.schema(updates.schema).parquet(out).where(F.col("bucket").isin(touched))
-            kept = current.join(updates.select("client_id"), "client_id", "left_anti")
-            merged = kept.unionByName(updates)
-        merged = checkpointed(merged)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(out)
-        )
+        publish_keyed_batch(batch, batch_id, out, "client_id", merge_every)
 
     return _start(agg, merge, checkpoint, "update", available_now)

@@ -109,3 +109,15 @@ def test_product_without_known_clients_has_zero(spark):
     df = spark.createDataFrame(rows, schemas.CLIENT_ORDERS)
     got = {r.product_id: r.est_clients for r in estimates.approx_distinct_clients_per_product(df).collect()}
     assert got == {1: 0, 2: 1}
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    try:
+        for most in (size, "20000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+            samples.append(sorted(map(str, estimates.order_sample(tables.client_orders(spark, sf001), 0.01).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert samples[0] == samples[1] != []

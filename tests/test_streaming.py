@@ -135,3 +135,30 @@ def test_replayed_upsert_batch_is_idempotent(spark, feed, out_dir):
         "client_id bigint, orders bigint, units bigint, spend double, first_order timestamp_ntz, last_order timestamp_ntz",
     )
     assert _rows(got) == _rows(sales.client_spend_summary(orders))
+
+
+def test_upsert_survives_a_crash_while_it_merges(spark, feed, out_dir, monkeypatch):
+    orders, src, names = feed
+    _release(names, src, len(names))
+    publish = io.mark_published
+
+    def crash(session, folder):
+        if "/merged/" in folder:
+            raise OSError("made-up failure: written, but not published")
+        publish(session, folder)
+
+    run = lambda: io.run_available(
+        reports.client_spend_upsert(spark, _stream(spark, src), f"{out_dir}/t", f"{out_dir}/ck", merge_every=2)
+    )
+    monkeypatch.setattr(io, "mark_published", crash)
+    with pytest.raises(Exception, match="made-up failure"):
+        run()
+    monkeypatch.setattr(io, "mark_published", publish)
+    run()
+    assert io.published_batches(spark, f"{out_dir}/t/merged")
+    got = io.read_keyed_table(
+        spark,
+        f"{out_dir}/t",
+        "client_id bigint, orders bigint, units bigint, spend double, first_order timestamp_ntz, last_order timestamp_ntz",
+    )
+    assert _rows(got) == _rows(sales.client_spend_summary(orders))
