@@ -6,6 +6,8 @@
 The session comes from the environment (``spark-submit`` or ``spark-defaults.conf``). Without
 ``--output`` the first rows are printed; with it the result is written in the chosen format and
 the command fails if the target exists.
+
+``python -m orderlens feeds --help`` describes the jobs that read feed files.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from orderlens import catalog
+from orderlens import catalog, feeds
 
 
 def available_jobs() -> list[str]:
@@ -26,6 +28,9 @@ def available_jobs() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["feeds"]:
+        return feeds.main(argv[1:])
     parser = argparse.ArgumentParser(prog="orderlens", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=available_jobs(), help="job to run")
     parser.add_argument("data_dir", help="folder holding one <table>.parquet dataset per table")

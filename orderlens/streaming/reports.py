@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import exact, hour_label, parse_local_datetime, round_money, weekday_name
 from orderlens.plans import integrity, sales
-from orderlens.sources import storage
 from orderlens.streaming.io import publish_each_batch
 
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
 
 from orderlens.__main__ import available_jobs, main
+from orderlens.feeds import JOBS, run_feed_jobs
+from orderlens.sources import files, tables
+from orderlens.sources.storage import RunExistsError
 
 
 def test_cli_writes_result(spark, sf001, out_dir):
@@ -13,3 +19,39 @@ def test_cli_writes_result(spark, sf001, out_dir):
     assert spark.read.parquet(f"{out_dir}/h").count() <= 25
     with pytest.raises(Exception):
         main(["hourly_spending", sf001, "--output", f"{out_dir}/h"])
+
+
+def test_feed_jobs_write_all_reports_under_the_run_label(spark, odd, out_dir):
+    feeds = {}
+    for name in ("orders", "stock", "clients"):
+        table = {"orders": "client_orders", "stock": "stock_orders", "clients": "client_registry"}[name]
+        tables.read_table(spark, odd, table).write.option("compression", "gzip").json(f"{out_dir}/{name}")
+        for part in Path(f"{out_dir}/{name}").glob("*.json.gz"):
+            part.rename(part.with_name(part.name.replace(".json.gz", ".jsonl.gz")))
+        feeds[name] = f"{out_dir}/{name}"
+    feeds["profiles"] = files.write_json(tables.profiles(spark, odd), f"{out_dir}/profiles")
+    for name in ("left", "right"):
+        feeds[name] = files.write_csv(tables.read_table(spark, odd, f"matrix_{name}"), f"{out_dir}/{name}", header=False)
+    given = [x for name, path in feeds.items() for x in (f"--{name}", path)]
+
+    assert main(["feeds", *given, "--output", f"{out_dir}/reports", "--run", "first"]) == 0
+    run = Path(out_dir, "reports", "first")
+    assert {p.name for p in run.iterdir() if p.is_dir()} == set(JOBS)
+    lines = [json.loads(x) for p in run.glob("product_units_ranking/*/part-*.json") for x in p.read_text().splitlines()]
+    units = [row.get("orders_count") for row in lines]
+    assert len(list(run.glob("product_units_ranking/*/part-*.json"))) == 1
+    assert units == sorted(units, key=lambda x: (x is None, -(x or 0)))
+    (product,) = run.glob("matrix_product/*/part-*.csv")
+    index = [int(row.split(",")[0]) for row in product.read_text().splitlines()]
+    assert index == list(range(len(index)))
+    with pytest.raises(RunExistsError):
+        main(["feeds", *given, "--output", f"{out_dir}/reports", "--run", "first"])
+
+    manifest = {r.output: r.rows for r in run_feed_jobs(spark, feeds, f"{out_dir}/second").collect()}
+    orders, stock = (tables.read_table(spark, odd, t).count() for t in ("client_orders", "stock_orders"))
+    assert len(manifest) == 21
+    assert manifest["product_units_ranking"] == len(lines) and manifest["matrix_product"] == len(index)
+    assert {manifest[x] for x in ("scan", "range_id", "round_robin_15", "range_client_15", "range_product_month_15")} == {orders}
+    assert manifest["export_10"] == manifest["export_800"] == stock
+    with pytest.raises(ValueError, match="left, right"):
+        run_feed_jobs(spark, {"orders": feeds["orders"]}, f"{out_dir}/third", ["matrix_product"])
