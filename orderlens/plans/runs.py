@@ -288,7 +288,9 @@ def versioned_run_write(
         try:
             files.write_csv(stock, path, mode="errorifexists")
             outcomes.append((attempt, "written"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if attempt == 1 or error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
             outcomes.append((attempt, "refused"))
     back = files.read_csv(spark, path, schema=schemas.STOCK_ORDERS, header=True)
     written = back.agg(F.count(F.lit(1)).alias("n"))
