@@ -20,46 +20,42 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.wordhash import Words, blocks, words
 
-#: Independent walks. One finds an item if any of its windows agrees with the document's at all
-#: sampled steps; tests measure the recall for edited items.
+#: Independent walks. One finds an item if it agrees with the document's at all sampled steps from any
+#: of the item's words on; tests measure the recall for edited items.
 WALKS = 4
-#: The random bits repeat after this many steps, so that longer walks are made of equal strides.
-STRIDE = 4
+#: The fewest words of an item that is looked for with edits, and the steps between the samples of the
+#: first walk, which takes in just as many words.
+SHORTEST = 8
+FIRST_GAPS = (2, 3, 2)
 #: Items that are looked for in one pass over the documents. More take further passes.
 ITEMS_IN_A_PASS = 50_000
 
 _FOUND = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, edits bigint"
 
 
-def window_keys(found: Words, sizes: list[int], walk: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each window size the keys of all windows of that many words, and where they begin.
+def walk_keys(found: Words, walk: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of one walk from every word on, and where each begins.
 
-    ``sizes`` are powers of two from 8. The walk over a window takes twice as many steps as the window
-    has words, and its word is sampled at each quarter; beyond the window's end it reads nothing.
+    A key holds the first word and those at three later steps, which are drawn for each walk. Walks that
+    leave the text before their last sampled step have no key. The first walk moves on at every step and
+    takes ``SHORTEST`` words, so any verbatim copy of that many words is found.
     """
     n = len(found.hashes)
-    if not n:
-        return {size: (np.zeros(0, np.uint32), np.zeros(0, np.int64)) for size in sizes}
-    # Never all zero, as the walk would then stay at that word for good.
-    bits = ((found.hashes >> np.uint64(walk * 16)).astype(np.uint32) % np.uint32(2**STRIDE - 1) + np.uint32(1)).astype(np.uint8)
-    word = (found.hashes >> np.uint64(32)).astype(np.uint32)
-    start = np.arange(n, dtype=np.int32)
-    ahead = start.copy()
-    for step in range(STRIDE):
-        ahead += (bits[ahead] >> step) & 1
-        np.minimum(ahead, n - 1, out=ahead)
-    left = np.repeat(found.first[1:], np.diff(found.first)).astype(np.int32) - start
-    keys, steps = {}, STRIDE
-    for size in sizes:
-        while 2 * steps < size:  # twice the steps: go on from where the first half leads
-            ahead, steps = ahead[ahead], 2 * steps
-        key, at = word * np.uint32(0x9E3779B1) + np.uint32(size), ahead
-        for _ in range(3):
-            key = (key ^ (key >> np.uint32(15))) * np.uint32(0x85EBCA77) + word[at] * (at - start < size)
-            at = ahead[at]
-        whole = np.flatnonzero(left >= size)
-        keys[size] = (key ^ (key >> np.uint32(16)))[whole] * np.uint32(0x9E3779B1), whole
-    return keys
+    rng = np.random.default_rng(walk)
+    gaps = rng.integers(2, 6, 3) if walk else FIRST_GAPS
+    factor = rng.integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    bits = np.append((found.hashes * factor) >> np.uint64(48), np.uint64(0)).astype(np.uint16)
+    if not walk:
+        bits[:-1] = 2**16 - 1
+    word = np.append(found.hashes >> np.uint64(32), np.uint64(0)).astype(np.uint32)
+    at, key, step = np.arange(n), word[:-1] * np.uint32(0x9E3779B1), 0
+    for gap in gaps:
+        for _ in range(gap):
+            at += ((bits >> step) & 1).astype(np.int8)[at]
+            step += 1
+        key = (key ^ (key >> np.uint32(15))) * np.uint32(0x85EBCA77) + word[at]
+    whole = np.flatnonzero(at < np.repeat(found.first[1:], np.diff(found.first)))
+    return (key ^ (key >> np.uint32(16)))[whole] * np.uint32(0x9E3779B1), whole
 
 
 def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -81,46 +77,49 @@ def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]
 
 
 class _Items:
-    """The windows of all items, by key, for each walk and window size."""
+    """The keys of all items, for each walk."""
 
     def __init__(self, ids: list[int], texts: list[str], min_words: int):
         found = words(pa.array(texts, pa.string()), lower=True)
         items = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
         kept = [(i, w) for i, w in zip(ids, items, strict=True) if len(w) >= min_words]
         self.ids, self.words = [i for i, _ in kept], [w for _, w in kept]
-        size_of = np.array([1 << (len(w).bit_length() - 1) for w in self.words], dtype=np.int64)
-        self.sizes = sorted({int(s) for s in size_of})
-        first = np.concatenate([[0], np.cumsum([len(w) for w in self.words], dtype=np.int64)])
-        every = found._replace(first=first, hashes=np.concatenate([np.zeros(0, np.uint64), *self.words]))
-        owner = np.repeat(np.arange(len(kept)), [len(w) for w in self.words])
+        self.lists = [w.tolist() for w in self.words]
+        every = _joined(self.words)
+        owner = every.text_of_word()
         self.tables = []
         for walk in range(WALKS):
-            for size, (keys, at) in window_keys(every, self.sizes, walk).items():
-                own = size_of[owner[at]] == size
-                order = np.argsort(keys[own])
-                keys, at = keys[own][order], at[own][order]
-                bits = min(32, max(16, len(keys).bit_length() + 6))
-                maybe = np.zeros(2**bits, dtype=bool)
-                maybe[keys >> np.uint32(32 - bits)] = True
-                self.tables.append((walk, size, keys, owner[at], at - first[owner[at]], maybe, np.uint32(32 - bits)))
+            keys, at = walk_keys(every, walk)
+            order = np.argsort(keys)
+            keys, at = keys[order], at[order]
+            bits = min(32, max(16, len(keys).bit_length() + 6))
+            maybe = np.zeros(2**bits, dtype=bool)
+            maybe[keys >> np.uint32(32 - bits)] = True
+            offset = at - every.first[owner[at]]
+            self.tables.append((keys, owner[at].astype(np.int32), offset.astype(np.int32), maybe, np.uint32(32 - bits)))
 
     def candidates(self, found: Words) -> set[tuple[int, int, int]]:
-        """Text, item and the word at which the item would begin, for each window that agrees."""
+        """Text, item and the word at which the item would begin, for each walk that agrees."""
         near: set[tuple[int, int, int]] = set()
         text = found.text_of_word()
-        for walk in range(WALKS):
-            keys_of = window_keys(found, self.sizes, walk)
-            for _, size, known, owner, offset, maybe, shift in (t for t in self.tables if t[0] == walk):
-                keys, at = keys_of[size]
-                some = np.flatnonzero(maybe[keys >> shift])
-                keys, at = keys[some], at[some]
-                first, last = (np.searchsorted(known, keys, side) for side in ("left", "right"))
-                for k in np.flatnonzero(first < last):
-                    for j in range(first[k], last[k]):
-                        near.add((int(text[at[k]]), int(owner[j]), int(at[k] - offset[j])))
+        for walk, (known, owner, offset, maybe, shift) in enumerate(self.tables):
+            keys, at = walk_keys(found, walk)
+            some = np.flatnonzero(maybe[keys >> shift])
+            keys, at = keys[some], at[some]
+            first, last = (np.searchsorted(known, keys, side) for side in ("left", "right"))
+            for k in np.flatnonzero(first < last):
+                for j in range(first[k], last[k]):
+                    near.add((int(text[at[k]]), int(owner[j]), int(at[k] - offset[j])))
         return near
 
 
+def _joined(items: list[np.ndarray]) -> Words:
+    """Texts of the given words; only their hashes are known."""
+    first = np.concatenate([[0], np.cumsum([len(w) for w in items], dtype=np.int64)])
+    none = np.zeros(0, dtype=np.int64)
+    return Words(first, np.concatenate([np.zeros(0, np.uint64), *items]), none, none, none)
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -151,7 +150,7 @@ def find_leaks(
         known = _Items(part["id"].to_pylist(), part["text"].to_pylist(), min_words)
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches if known.sizes else ():
+            for batch in batches if known.ids else ():
                 for block in blocks(batch["text"]):
                     rows = _leaks(words(batch["text"][block], lower=True), known, max_edit_percent)
                     ids = batch["id"][block].to_pylist()
@@ -182,6 +181,9 @@ def _leaks(found: Words, known: _Items, max_edit_percent: int) -> dict[tuple[int
             best[text, item] = int(at - first), len(wanted), 0
             continue
         low, high = max(first, at - 2 * most - 1), min(last, at + len(wanted) + 2 * most + 1)
+        there = set(found.hashes[low:high].tolist())
+        if sum(map(there.__contains__, known.lists[item])) < len(wanted) - most:  # each missing word is an edit
+            continue
         edits, begin, end = edit_distance(wanted, found.hashes[low:high])
         if edits <= most and edits < best.get((text, item), (0, 0, most + 1))[2]:
             best[text, item] = int(low + begin - first), end - begin, edits

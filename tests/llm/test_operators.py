@@ -81,6 +81,14 @@ def test_edited_items_are_found(spark):
     assert all(d == i for d, i in found) and len(found) >= 90
 
 
+def test_items_with_another_first_word_are_found(spark):
+    words = WORDS.split()
+    items = spark.createDataFrame([(n, " ".join(words[:n])) for n in (8, 16, 32)], "item_id bigint, text string")
+    docs = documents(spark, *((n, " ".join(["lead", "other", *words[1:n], "end"])) for n in (8, 16, 32)))
+    found = find_leaks(docs, items).filter("doc_id = item_id")
+    assert {(r.doc_id, r.edits) for r in found.collect()} == {(8, 1), (16, 1), (32, 1)}
+
+
 def test_secrets_in_encodings(spark, odd_documents):
     """The credentials are made up for this test."""
     secret = "password=hunter2hunter2"
