@@ -3,9 +3,9 @@
 A CGK embedding reads a sequence with a random walk: at each step, a random bit of the current word
 decides whether to move on to the next one. Two sequences that differ by a few edits soon fall back
 into step, so a small edit distance becomes a small Hamming distance. Comparing a few steps of the
-walk (bit sampling) then finds similar windows by equality. Every window of a document is looked up,
-with several independent walks. What is found counts only if the item's exact edit distance to the
-passage is small enough.
+walk (bit sampling) then finds similar passages by equality. Every word of a document begins such a
+walk, and walks with other sampled steps are added until few items would be missed. What is found
+counts only if the item's exact edit distance to the passage is small enough.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.wordhash import Words, blocks, words
 
-#: Independent walks. One finds an item if it agrees with the document's at all sampled steps from any
-#: of the item's words on; tests measure the recall for edited items.
-WALKS = 4
+#: Walks are added until they find this share of items with as many edits as are allowed.
+RECALL = 0.99
+#: Edited copies of items that the share is measured on, and the most walks that are tried.
+TRIALS = 1000
+MOST_WALKS = 64
 #: The fewest words of an item that is looked for with edits, and the steps between the samples of the
 #: first walk, which takes in just as many words.
 SHORTEST = 8
@@ -79,7 +81,7 @@ def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]
 class _Items:
     """The keys of all items, for each walk."""
 
-    def __init__(self, ids: list[int], texts: list[str], min_words: int):
+    def __init__(self, ids: list[int], texts: list[str], min_words: int, max_edit_percent: int):
         found = words(pa.array(texts, pa.string()), lower=True)
         items = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
         kept = [(i, w) for i, w in zip(ids, items, strict=True) if len(w) >= min_words]
@@ -88,8 +90,17 @@ class _Items:
         every = _joined(self.words)
         owner = every.text_of_word()
         self.tables = []
-        for walk in range(WALKS):
+        rng = np.random.default_rng(0)
+        tried = rng.integers(len(kept), size=TRIALS) if kept else np.zeros(0, dtype=np.int64)
+        copies = _joined([_edited(self.words[i], len(self.words[i]) * max_edit_percent // 100, rng) for i in tried])
+        copy, missed = copies.text_of_word(), np.ones(len(tried), dtype=bool)
+        while missed.sum() > (1 - RECALL) * len(tried):
+            if (walk := len(self.tables)) == MOST_WALKS:
+                raise ValueError(f"items with {max_edit_percent} % of their words edited can't be found reliably")
             keys, at = walk_keys(every, walk)
+            of_copy, begins = walk_keys(copies, walk)
+            same = np.isin(_with_owner(tried[copy[begins]], of_copy), _with_owner(owner[at], keys))
+            missed[copy[begins[same]]] = False
             order = np.argsort(keys)
             keys, at = keys[order], at[order]
             bits = min(32, max(16, len(keys).bit_length() + 6))
@@ -113,6 +124,19 @@ class _Items:
         return near
 
 
+def _with_owner(owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return owner.astype(np.uint64) << np.uint64(32) | keys
+
+
+def _edited(item: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+    """A copy with words replaced, deleted or inserted at random."""
+    copy = item.tolist()
+    for _ in range(edits):
+        at, (removed, added) = int(rng.integers(max(1, len(copy)))), ((1, 1), (1, 0), (0, 1))[rng.integers(3)]
+        copy[at : at + removed] = rng.integers(2**63, size=added).tolist()
+    return np.array(copy, dtype=np.uint64)
+
+
 def _joined(items: list[np.ndarray]) -> Words:
     """Texts of the given words; only their hashes are known."""
     first = np.concatenate([[0], np.cumsum([len(w) for w in items], dtype=np.int64)])
@@ -147,7 +171,7 @@ def find_leaks(
 
     def one_pass(number: int) -> DataFrame:
         part = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).toArrow()
-        known = _Items(part["id"].to_pylist(), part["text"].to_pylist(), min_words)
+        known = _Items(part["id"].to_pylist(), part["text"].to_pylist(), min_words, max_edit_percent)
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches if known.ids else ():

@@ -81,6 +81,22 @@ def test_edited_items_are_found(spark):
     assert all(d == i for d, i in found) and len(found) >= 90
 
 
+@pytest.mark.parametrize("percent", [20, 50])
+def test_items_with_as_many_edits_as_allowed_are_found(spark, percent):
+    rng = random.Random(2)
+    items = [[f"t{rng.randrange(10**6)}" for _ in range(rng.randrange(10, 40))] for _ in range(200)]
+    texts = []
+    for item in items:
+        edited = list(item)
+        for _ in range(len(item) * percent // 100):
+            at, (removed, added) = rng.randrange(len(edited)), rng.choice([(1, 1), (1, 0), (0, 1)])
+            edited[at : at + removed] = [f"new{rng.randrange(10**6)}"] * added
+        texts.append(f"{WORDS} {' '.join(edited)} {WORDS}")
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")
+    found = find_leaks(documents(spark, *enumerate(texts)), table, max_edit_percent=percent)
+    assert found.filter("doc_id = item_id").count() >= 180
+
+
 def test_items_with_another_first_word_are_found(spark):
     words = WORDS.split()
     items = spark.createDataFrame([(n, " ".join(words[:n])) for n in (8, 16, 32)], "item_id bigint, text string")
