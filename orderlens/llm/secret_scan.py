@@ -76,16 +76,46 @@ def _from_unicode(run: str) -> str | None:
         return None
 
 
+def _unpacked(raw: bytes) -> tuple[bytes, int]:
+    """What the gzip or zlib streams at the start of ``raw`` hold, and how many bytes they take."""
+    parts, rest = [], raw
+    while rest[:2] == b"\x1f\x8b" or rest[:1] == b"\x78":
+        stream = zlib.decompressobj(47)  # 47: gzip or zlib, as its header says
+        try:
+            part = stream.decompress(rest)
+        except zlib.error:
+            break
+        if not stream.eof:
+            break
+        parts.append(part)
+        rest = stream.unused_data
+    return b"".join(parts), len(raw) - len(rest)
+
+
+def _text(raw: bytes) -> tuple[str, int]:
+    """The text at the start of ``raw``, decompressed as often as it can be, and how many bytes it takes."""
+    data, taken = _unpacked(raw)
+    if taken:
+        seen = {raw}
+        while data not in seen:  # some streams decompress to themselves
+            seen.add(data)
+            inner, inner_taken = _unpacked(data)
+            data = inner if inner_taken else data
+        return data.decode(errors="replace"), taken
+    try:
+        return raw.decode(), len(raw)
+    except UnicodeDecodeError as e:
+        return raw[: e.start].decode(), e.start
+
+
 def _from_base64(run: str) -> str | None:
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         raw = base64.b64decode(run + "=" * (-len(run) % 4))
-        if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
-            raw = zlib.decompress(raw, 47)  # 47: gzip or zlib, as its header says
-        text = raw.decode()
-    except (binascii.Error, UnicodeDecodeError, zlib.error):
+    except binascii.Error:
         return None
-    return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
+    text, taken = _text(raw)
+    return text if taken == len(raw) else None
 
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:

@@ -6,6 +6,7 @@ import base64
 import gzip
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +121,17 @@ def test_secrets_in_encodings(spark, odd_documents):
     assert all(not r.spans for r in find_secrets(odd_documents).collect())
 
 
+def test_secrets_in_layers_with_odd_bytes():
+    """The credentials are made up for this test."""
+    secret = b"password=hunter2hunter2"
+    for raw in (
+        b"x-auth-token: abcdefghij", "\ufeff\u00a0\0".encode() + secret, gzip.compress(b"\xe9 \0" + secret), zlib.compress(gzip.compress(secret)),
+        gzip.compress(b"first") + gzip.compress(secret),
+    ):
+        packed = base64.b64encode(raw).decode()
+        assert scan(f"see {packed} there")[1] == [(4, 0, 4 + len(packed))]
+
+
 def test_tokens_of_long_and_odd_texts(spark, bpe, odd_documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(3)
