@@ -8,9 +8,9 @@ from, so every finding can be pointed at, or cut out of, the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,7 +35,12 @@ ORDER = list(KINDS)
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 #: Twelve bytes, the shortest assignment with a value that counts, take 16 characters.
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_FEWEST = 16
+#: Encoders wrap lines, so whole lines of such characters go on with the run.
+_BASE64 = re.compile(
+    r"""[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+(?=={0,2}(?:["'<]|[ \t]*(?:\r?\n|\Z))))*={0,2}"""
+)
+_BREAK = re.compile(r"[/_-]|\s+")
 
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -108,14 +113,39 @@ def _text(raw: bytes) -> tuple[str, int]:
         return raw[: e.start].decode(), e.start
 
 
-def _from_base64(run: str) -> str | None:
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        raw = base64.b64decode(run + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return None
-    text, taken = _text(raw)
-    return text if taken == len(raw) else None
+def _bytes(run: str) -> bytes:
+    run = run[: len(run) - (len(run) % 4 == 1)]  # a single character more holds no byte
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _from_base64(run: str) -> Iterator[tuple[str, int, int]]:
+    """The texts that a run of base64 characters holds, and where each of them begins and ends.
+
+    A text can begin at the start of the run, of a line, or after a character that also stands in paths
+    and names, and ends where the bytes are no longer text.
+    """
+    body = run.rstrip("=")
+    places = None
+    starts = [0, *(m.end() for m in _BREAK.finditer(body))]
+    if "\n" in body:
+        places = [i for i, c in enumerate(body) if not c.isspace()]
+        starts = [bisect_left(places, i) for i in starts]
+        body = "".join(body.split())
+    body = body.replace("-", "+").replace("_", "/")
+    known = {}  # up to where the run is decoded, by the offset of the four characters that make three bytes
+    for start in starts:
+        if len(body) - start < _FEWEST or start < known.get(start % 4, 0):
+            continue
+        head = _bytes(body[start : start + 64])
+        if head[:2] != b"\x1f\x8b" and head[:1] != b"\x78" and _text(head)[1] < _FEWEST * 3 // 4:
+            continue
+        text, taken = _text(_bytes(body[start:]))
+        if taken < _FEWEST * 3 // 4:
+            continue
+        end = start + -(-taken * 4 // 3)
+        known[start % 4] = end
+        last = len(run) if end >= len(body) - 1 else places[end - 1] + 1 if places else end
+        yield text, places[start] if places else start, last
 
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
@@ -143,8 +173,8 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
     if "\\u" in layer.text and (x := _replaced(layer, _UNICODE, _from_unicode)):
         yield x
     for m in _BASE64.finditer(layer.text):
-        if text := _from_base64(m[0]):
-            start, end = layer.origin(*m.span())
+        for text, start, end in _from_base64(m[0]):
+            start, end = layer.origin(m.start() + start, m.start() + end)
             yield Layer(text, np.full(len(text), start), np.full(len(text), end))
 
 

@@ -132,6 +132,20 @@ def test_secrets_in_layers_with_odd_bytes():
         assert scan(f"see {packed} there")[1] == [(4, 0, 4 + len(packed))]
 
 
+def test_secrets_in_wrapped_and_prefixed_base64():
+    """The credentials are made up for this test."""
+    secret = b"password=hunter2hunter2"
+    packed = base64.b64encode(secret).decode()
+    for before, after in (("/cb/", ""), ("key_", ""), ("a-b/", "\nand so on")):
+        assert scan(f"{before}{packed}{after}")[1] == [(len(before), 0, len(before) + len(packed))]
+    content = b"".join(b"line %d\n" % (i * i) for i in range(40)) + secret
+    for raw in (b"-" * 45 + b"\n" + secret, content, gzip.compress(content)):
+        wrapped = base64.encodebytes(raw).decode().strip()
+        assert "\n" in wrapped
+        for text in (wrapped, wrapped.replace("\n", "\r\n  ")):
+            assert scan(f"see {text}\n")[1] == [(4, 0, 4 + len(text))]
+
+
 def test_tokens_of_long_and_odd_texts(spark, bpe, odd_documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(3)
