@@ -23,10 +23,15 @@ from orderlens.sources.storage import shared_root
 from orderlens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id isn't among ``ids``; those without an id stay."""
-    ids = ids.select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["dropped"], "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key made of id and text, since ids can be missing or repeated."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The keyed documents whose key isn't in the first column of ``keys``, without their keys."""
+    keys = keys.select(F.col(keys.columns[0]).alias("dropped")).distinct()
+    return docs.join(keys, docs["row_key"] == keys["dropped"], "left_anti").drop("row_key")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,13 +41,24 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows."""
+    docs = _keyed(docs)
+    rows = docs.groupBy("row_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    groups = near_duplicates(docs, "row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))["row_key"].alias("row_key")
+    kept = rows.join(groups, "row_key").groupBy("component_id").agg(first)
+    dropped = rows.join(kept, "row_key", "left_anti").select("row_key").checkpoint()
+    repeated = rows.filter("copies > 1").select("row_key")
+    if repeated.isEmpty():
+        return _without(docs, dropped)
+    once = docs.join(repeated, "row_key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(docs, dropped.union(repeated)).unionByName(_without(once, dropped))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+    docs = _keyed(docs)
+    return _without(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark"), "row_key"))
 
 
 def free_of_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
