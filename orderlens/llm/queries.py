@@ -12,6 +12,7 @@ from orderlens.llm.chat_format import format_chats
 from orderlens.llm.decontamination import find_leaks
 from orderlens.llm.near_duplicates import near_duplicates
 from orderlens.llm.quality import quality_of, train_quality
+from orderlens.llm.repeated_lines import kept_text, line_bitmaps
 from orderlens.llm.repeated_spans import without_repeated_spans
 from orderlens.llm.secret_scan import find_secrets
 from orderlens.llm.toxicity import score_toxicity, train_toxicity
@@ -110,5 +111,11 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), entries)
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that an earlier one has."""
+    bitmaps = line_bitmaps(read_table(spark, data_dir, "documents"))
+    return bitmaps.select("doc_id", "n_lines", "n_dropped", _sha256(kept_text("text", "kept")).alias("kept_sha256"))
+
+
 def _sha256(text: str | Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
