@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.bpe import bpe_decode, bpe_encode, load_bpe
 from orderlens.llm.chat_format import format_chats
 from orderlens.llm.decontamination import find_leaks
+from orderlens.llm.lexical_search import rank_documents
 from orderlens.llm.near_duplicates import near_duplicates
 from orderlens.llm.quality import quality_of, train_quality
 from orderlens.llm.repeated_lines import kept_text, line_bitmaps
@@ -18,6 +19,7 @@ from orderlens.llm.secret_scan import find_secrets
 from orderlens.llm.toxicity import score_toxicity, train_toxicity
 from orderlens.llm.url_filter import Entry, filter_urls
 from orderlens.llm.vector_search import top_k_products
+from orderlens.llm.whitening import whiten
 from orderlens.sources.tables import read_table
 
 #: URL rules of the crawl: a host with the start of a path, and what becomes of such pages.
@@ -117,5 +119,24 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return bitmaps.select("doc_id", "n_lines", "n_dropped", _sha256(kept_text("text", "kept")).alias("kept_sha256"))
 
 
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the eight directions in which all vary most, a row for each."""
+    rows = whiten(read_table(spark, data_dir, "embeddings"), offset=100_000)
+    return rows.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get("explained", "at").alias("explained"),
+        "identity_error",
+    )
+
+
 def _sha256(text: str | Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
