@@ -173,6 +173,58 @@ def test_leaked_benchmark_items(spark, folder):
         assert cost[-1] == r.edits <= len(item) // 5
 
 
+def test_documents_without_repeated_lines(spark, folder):
+    texts = {d["doc_id"]: (d["text"] or "").split("\n") for d in table(folder, "documents")}
+    key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
+    first = {}
+    for i in sorted(texts):
+        for line in texts[i]:
+            first.setdefault(key(line), i)
+    want = Counter()
+    for i, lines in texts.items():
+        kept = [line for line in lines if len(key(line)) < 10 or first[key(line)] == i]
+        want[i, len(lines), len(lines) - len(kept), sha256("\n".join(kept))] += 1
+    assert rows(queries.documents_without_repeated_lines(spark, folder)) == want
+
+
+def test_documents_for_benchmark_items(spark, folder):
+    terms = lambda text: Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER)))
+    docs = {d["doc_id"]: c for d in table(folder, "documents") if (c := terms(d["text"]))}
+    total, holders = sum(c.total() for c in docs.values()), Counter(t for c in docs.values() for t in c)
+    want = Counter()
+    for item in table(folder, "benchmark"):
+        scores = Counter()
+        for t in terms(item["text"]):
+            weight = math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * holders[t] + 1)))
+            for i, c in docs.items():
+                if t in c:
+                    length = 10 + (90 * c.total() * len(docs)) // total
+                    scores[i] += weight * ((10**9 * c[t]) // (1000 * c[t] + 8 * length))
+        best = sorted((-v, i) for i, v in scores.items() if v > 0)[:10]
+        want.update((item["item_id"], r, i, -v) for r, (v, i) in enumerate(best, 1))
+    assert rows(queries.documents_for_benchmark_items(spark, folder)) == want
+
+
+def test_whitened_vectors(spark, folder):
+    usable = [(v["vec_id"], v["embedding"]) for v in table(folder, "embeddings") if v["embedding"] and all(c is not None and math.isfinite(c) for c in v["embedding"])]
+    x = np.floor(np.array([e for _, e in usable], dtype=np.float64) * 1024).astype(np.int64)
+    n = len(x)
+    deviations = n * x - x.sum(axis=0)
+    values, directions = np.linalg.eigh(np.cov(x.T, bias=True))
+    values, directions = values[::-1], directions[:, ::-1][:, :8]
+    want = deviations / n @ directions / np.sqrt(values[:8])
+    result = queries.whitened_vectors(spark, folder).toPandas()
+    assert len(result) == 8 * n and set(result["n"]) == {n} and result["identity_error"].max() < 1e-9
+    assert np.allclose(result["explained"], (values / values.sum())[result["component"] - 1], rtol=1e-9)
+    exact = Counter((i, int(d)) for (i, _), d in zip(usable, (deviations**2).sum(axis=1), strict=True))
+    assert Counter(zip(result["vec_id"], result["deviation"], strict=True)) == Counter({k: 8 * c for k, c in exact.items()})
+    order = lambda ids, z: sorted(zip(ids, np.abs(z).round(6).tolist(), strict=True))  # either sign is right
+    for k in range(8):
+        own = result[result["component"] == k + 1]
+        got, expected = order(own["vec_id"], own["whitened"]), order([i for i, _ in usable], want[:, k])
+        assert np.allclose([v for _, v in got], [v for _, v in expected], atol=2e-6) and [i for i, _ in got] == [i for i, _ in expected]
+
+
 def held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
