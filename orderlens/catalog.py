@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import estimates, integrity, layouts, matrices, profiles, runs, sales
+from orderlens.plans import baskets, estimates, integrity, layouts, matrices, profiles, runs, sales, stock
 from orderlens.sources import files, storage, tables
 
 
@@ -135,6 +135,26 @@ def client_spend_summary(spark, data_dir) -> DataFrame:
     return sales.client_spend_summary(tables.client_orders(spark, data_dir))
 
 
+def product_basket_affinity(spark, data_dir) -> DataFrame:
+    """How many baskets hold both of two products, for all pairs bought together."""
+    return baskets.product_basket_affinity(tables.client_orders(spark, data_dir))
+
+
+def product_stockout_spells(spark, data_dir) -> DataFrame:
+    """Periods in which a product had sold more units than had been bought."""
+    return stock.product_stockout_spells(tables.stock_orders(spark, data_dir), tables.client_orders(spark, data_dir))
+
+
+def stock_lot_sellout(spark, data_dir) -> DataFrame:
+    """When each stock order was sold out, oldest stock first."""
+    return stock.stock_lot_sellout(tables.stock_orders(spark, data_dir), tables.client_orders(spark, data_dir))
+
+
+def orders_with_client_as_of(spark, data_dir) -> DataFrame:
+    """Every order with its client's details as they stood when it was placed."""
+    return integrity.orders_with_client_as_of(tables.client_orders(spark, data_dir), tables.read_table(spark, data_dir, "client_registry_log"))
+
+
 def product_demand_trend(spark, data_dir) -> DataFrame:
     """Least-squares monthly demand trend per product."""
     return sales.product_demand_trend(tables.client_orders(spark, data_dir))

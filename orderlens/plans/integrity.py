@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import exact, month_start, parse_local_datetime, round_money
 from orderlens.operators.ranking import top_k, top_k_per_group
 from orderlens.operators.relational import enrich, normalized_text, orphans, reconcile
+from orderlens.operators.timeline import as_of
 
 REGISTRY_DETAILS = ["name", "gender", "country", "registration_date"]
 
@@ -84,6 +85,19 @@ def registry_latest_version(log: DataFrame) -> DataFrame:
     return log.groupBy("id").agg(latest).select(*(F.col("latest")[c].alias(c) for c in columns))
 
 
+def orders_with_client_as_of(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Every order row with the client's details as they stood when it was placed.
+
+    Of the records received by then, the one with the highest ``ingest_seq`` is in force, also if an older
+    record has a later ``received_at``. Details that it lacks stay null. All three columns are null if the order
+    has no known client or valid time, or precedes the client's first record.
+    """
+    timed = orders.withColumn("at", parse_local_datetime("timestamp"))
+    version = F.struct("ingest_seq", F.col("gender").alias("client_gender"), F.col("country").alias("client_country"))
+    versions = log.select(F.col("id").alias("client_id"), parse_local_datetime("received_at").alias("at"), version.alias("version"))
+    return as_of(timed, versions, "client_id", "at").select(*orders.columns, "version.*")
+
+
 def order_price_outliers(orders: DataFrame, factor: float = 10.0) -> DataFrame:
     """Order rows whose unit price is over ``factor`` times the product's usual price, or under its ``factor``-th part.
 
