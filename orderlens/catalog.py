@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import baskets, estimates, integrity, layouts, matrices, profiles, runs, sales, stock
+from orderlens.plans import baskets, estimates, exports, integrity, layouts, loading, matrices, profiles, runs, sales, stock
 from orderlens.sources import files, storage, tables
 
 
@@ -155,6 +155,19 @@ def orders_with_client_as_of(spark, data_dir) -> DataFrame:
     return integrity.orders_with_client_as_of(tables.client_orders(spark, data_dir), tables.read_table(spark, data_dir, "client_registry_log"))
 
 
+def export_compaction(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Stock orders exported to many small CSV files, which are then merged: both states."""
+    folder = _run_folder(spark, "export_compaction", output_root, run_id)
+    return exports.export_compaction(spark, tables.stock_orders(spark, data_dir), folder)
+
+
+def retail_tables_load(spark, data_dir, root=None) -> DataFrame:
+    """The raw feeds loaded into typed tables under ``root``, by default a new folder, and the stored totals."""
+    root = root or _run_folder(spark, "retail_tables_load", None, None)
+    log = tables.read_table(spark, data_dir, "client_registry_log")
+    return loading.retail_tables_load(spark, tables.client_orders(spark, data_dir), tables.stock_orders(spark, data_dir), log, root)
+
+
 def product_demand_trend(spark, data_dir) -> DataFrame:
     """Least-squares monthly demand trend per product."""
     return sales.product_demand_trend(tables.client_orders(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import exact, month_start, parse_local_datetime, round_money
@@ -260,26 +260,29 @@ def orders_distinct(orders: DataFrame) -> DataFrame:
 ORDER_PROBLEMS = ("bad_timestamp", "missing_client", "bad_quantity", "missing_total")
 
 
+def order_problem() -> Column:
+    """The first thing that makes an order unusable, or null."""
+    return (
+        F.when(parse_local_datetime("timestamp").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("client_id").isNull(), F.lit("missing_client"))
+        .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), F.lit("bad_quantity"))
+        .when(F.col("total").isNull(), F.lit("missing_total"))
+    )
+
+
 def orders_validated(orders: DataFrame) -> DataFrame:
     """Typed orders: ``timestamp`` parsed into ``order_ts`` and the row's first ``problem``.
 
     ``problem`` is null for clean rows, so clean rows and the quarantine split on it.
     """
-    ts = parse_local_datetime("timestamp")
-    problem = (
-        F.when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(F.col("client_id").isNull(), F.lit("missing_client"))
-        .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), F.lit("bad_quantity"))
-        .when(F.col("total").isNull(), F.lit("missing_total"))
-    )
     return orders.select(
         "id",
         "client_id",
         "product_id",
         "quantity",
         "total",
-        ts.alias("order_ts"),
-        problem.alias("problem"),
+        parse_local_datetime("timestamp").alias("order_ts"),
+        order_problem().alias("problem"),
     )
 
 

@@ -98,6 +98,12 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     )
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    fs, hpath = _fs_path(spark, folder)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write one new file through the cluster file system; an existing one is an error."""
     fs, hpath = _fs_path(spark, path)
