@@ -362,6 +362,11 @@ def matrix_multiply_entries(spark, data_dir) -> DataFrame:
     )
 
 
+def matrix_low_rank(spark, data_dir) -> DataFrame:
+    """The left matrix's closest approximation of rank 10."""
+    return matrices.matrix_low_rank(tables.matrix_left(spark, data_dir))
+
+
 def matrix_gram(spark, data_dir) -> DataFrame:
     """Gram matrix of the left matrix."""
     return matrices.matrix_gram(tables.matrix_left(spark, data_dir))
@@ -391,6 +396,11 @@ def image_format_summary(spark, data_dir) -> DataFrame:
     return profiles.image_format_summary(tables.profiles(spark, data_dir))
 
 
+def profile_damaged_images(spark, data_dir) -> DataFrame:
+    """Profiles whose image is unreadable or cut off."""
+    return profiles.profile_damaged_images(tables.profiles(spark, data_dir))
+
+
 def profile_phone_directory(spark, data_dir) -> DataFrame:
     """One row per listed phone number with the owner's names."""
     return profiles.profile_phone_directory(tables.profiles(spark, data_dir))

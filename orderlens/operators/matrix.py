@@ -12,14 +12,18 @@ Rows that share an index add up, and an index that does not occur is a row of ze
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Right operands up to this many entries are broadcast to every task (about 24 bytes each).
 BROADCAST_MAX_ENTRIES = 2_000_000
+# Cells of the right operand that a wide product sends to its tasks at a time (8 bytes each).
+BLOCK_CELLS = 4_000_000
 
 
 class ShapeMismatchError(ValueError):
@@ -92,6 +96,71 @@ def multiply(
     return products.groupBy("i", "j").agg(F.sum("p").alias("v"))
 
 
+def _dense(wide: DataFrame, n_rows: int, cols: list[str], index: str) -> np.ndarray:
+    """The given columns of a matrix of at most ``n_rows`` rows, as an array."""
+    cells = wide.select(F.col(index).alias("_row"), *[_checked(F.col(c).cast("double")).alias(c) for c in cols])
+    table = merge_rows(cells, "_row").toArrow()
+    out = np.zeros((n_rows, len(cols)))
+    out[table["_row"].to_numpy()] = np.column_stack([table[c].to_numpy() for c in cols])
+    return out
+
+
+def rows_times(wide: DataFrame, factors: list[np.ndarray], names: list[str], index: str = "_c0") -> DataFrame:
+    """Every row of ``wide`` times the ``factors``, one after another, as ``index`` and the columns ``names``.
+
+    Tasks multiply whole batches of rows with NumPy. A null cell fails the job.
+    """
+    cols = value_columns(wide, index)
+
+    def multiply_batches(batches):
+        for batch in batches:
+            cells = [batch.column(c) for c in cols]
+            if any(c.null_count for c in cells):
+                raise ValueError("matrix cell is null")
+            rows = np.column_stack([c.to_numpy() for c in cells])
+            for factor in factors:
+                rows = rows @ factor
+            yield pa.RecordBatch.from_arrays([batch.column(index), *map(pa.array, rows.T)], ["index", *names])
+
+    rows = wide.select(F.col(index).cast("bigint").alias(index), *[F.col(c).cast("double").alias(c) for c in cols])
+    return rows.mapInArrow(multiply_batches, ", ".join(["index bigint", *(f"{n} double" for n in names)]))
+
+
+def multiply_wide(a: DataFrame, b: DataFrame, index: str = "_c0", all_rows: bool = False, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """``A x B`` of wide matrices, as ``index`` and ``value_0`` .. ``value_{n-1}``: a row for each index of ``A``.
+
+    ``B`` is sent to the tasks in blocks of columns, each of at most ``block_cells`` cells. Rows that share an
+    index add up after the product, which is the same and moves one short row for each index and task. With
+    ``all_rows``, indices that ``A`` skips have rows of zeros.
+    """
+    inner, cols = len(value_columns(a, index)), value_columns(b, index)
+    if (n := row_count(b, index)) != inner:
+        raise ShapeMismatchError(f"inner sizes differ: left has {inner} columns, right has {n} rows")
+    step, names = max(1, block_cells // inner), [f"value_{j}" for j in range(len(cols))]
+    parts = [
+        rows_times(a, [_dense(b, inner, cols[at : at + step], index)], names[at : at + step], index) for at in range(0, len(cols), step)
+    ]
+    if all_rows:
+        parts.append(a.sparkSession.range(row_count(a, index)).select(F.col("id").alias("index"), F.lit(0.0).alias(names[0])))
+    rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    return rows.groupBy("index").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in names])
+
+
+def low_rank(wide: DataFrame, rank: int, index: str = "_c0") -> DataFrame:
+    """The matrix of at most ``rank`` that is closest to ``wide``, as ``index`` and the value columns' names.
+
+    Its rows are those of ``wide`` projected on the ``rank`` directions in which the matrix is largest: the first
+    eigenvectors of its Gram matrix, which has one row for each column.
+    """
+    cols = value_columns(wide, index)
+    square = np.zeros((len(cols), len(cols)))
+    for p, q, g in gram(wide, index).collect():
+        square[p, q] = g
+    main = np.linalg.eigh(square)[1][:, ::-1][:, :rank]
+    rows = rows_times(wide, [main, main.T], cols, index)
+    return rows.groupBy("index").agg(*[F.sum(c).alias(c) for c in cols])
+
+
 def to_wide(
     entries: DataFrame,
     n_rows: int,

@@ -22,33 +22,19 @@ def matrix_entries_to_wide(wide: DataFrame) -> DataFrame:
     return mx.to_wide(entries, mx.row_count(entries), n_cols).orderBy("index")
 
 
-def _operands(a_wide: DataFrame, b_wide: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Both operands as entries, after checking their inner sizes.
-
-    Repeated indices are not merged first: the product is linear, so their partial products
-    add up in the product's own per-cell sum, which saves a shuffle of every entry.
-    """
-    a = mx.to_entries(a_wide)
-    b = mx.to_entries(b_wide)
-    inner_a = len(mx.value_columns(a_wide))
-    inner_b = mx.row_count(b)
-    if inner_a != inner_b:
-        raise mx.ShapeMismatchError(
-            f"inner sizes differ: left has {inner_a} columns, right has {inner_b} rows"
-        )
-    return a, b, len(mx.value_columns(b_wide))
-
-
 def matrix_multiply_entries(a_wide: DataFrame, b_wide: DataFrame) -> DataFrame:
     """``A x B`` in coordinate form, one row per index of ``A`` and column of ``B``."""
-    a, b, _ = _operands(a_wide, b_wide)
-    return mx.multiply(a, b)
+    return mx.to_entries(mx.multiply_wide(a_wide, b_wide), "index")
 
 
 def matrix_product(a_wide: DataFrame, b_wide: DataFrame) -> DataFrame:
     """``A x B`` in wide form ``index, value_0 .. value_{n-1}``, rows 0..max index of ``A``."""
-    a, b, n_cols = _operands(a_wide, b_wide)
-    return mx.to_wide(mx.multiply(a, b), mx.row_count(a), n_cols, value_prefix="value_")
+    return mx.multiply_wide(a_wide, b_wide, all_rows=True)
+
+
+def matrix_low_rank(wide: DataFrame, rank: int = 10) -> DataFrame:
+    """The closest approximation of ``A`` by a matrix of at most ``rank``, as ``(index, values)``."""
+    return mx.low_rank(wide, rank).select("index", F.array(*mx.value_columns(wide)).alias("values"))
 
 
 def matrix_gram(wide: DataFrame) -> DataFrame:

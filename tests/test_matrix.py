@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderlens.operators import matrix as mx
 from orderlens.plans import matrices
@@ -115,6 +116,38 @@ def test_product_has_every_cell_also_zeros(spark, bound):
     assert got == {(i, j): v for (i, j), v in np.ndenumerate(a @ b)}
 
 
+@pytest.mark.parametrize("block_cells", [1, 12, 10**6])  # one column at a time, two, and all
+def test_wide_product_in_blocks(spark, block_cells):
+    rng = np.random.default_rng(4)
+    a, b = rng.integers(-4, 5, size=(7, 6)).astype(float), rng.integers(-4, 5, size=(6, 5)).astype(float)
+    left, right = (wide(spark, [(i, *m[i]) for i in range(len(m))]) for m in (a, b))
+    assert np.array_equal(as_array(mx.multiply_wide(left, right, block_cells=block_cells), 5), a @ b)
+
+
+def test_null_cells_fail(spark):
+    good, bad = wide(spark, [(0, 1, 2), (1, 3, 4)]), wide(spark, [(0, 1, 2), (1, 3, 4)]).withColumn("_c2", F.when(F.col("_c0") == 0, F.col("_c2")))
+    for operands in ((good, bad), (bad, good)):
+        with pytest.raises(Exception, match="matrix cell is null"):
+            matrices.matrix_multiply_entries(*operands).collect()
+
+
+def test_low_rank_is_as_close_as_can_be(spark, sf001):
+    dense = _dense(spark, sf001)
+    got = {r["index"]: r["values"] for r in matrices.matrix_low_rank(tables.matrix_left(spark, sf001)).collect()}
+    values = np.linalg.svd(dense, compute_uv=False)
+    close = np.array([got.get(i, [0.0] * 64) for i in range(len(dense))])
+    assert ((dense - close) ** 2).sum() <= 1.0001 * (values[10:] ** 2).sum()
+    assert np.linalg.svd(close, compute_uv=False)[10] < 1e-9 * values[0]
+    assert len(got) == tables.matrix_left(spark, sf001).select("_c0").distinct().count()
+
+
+def test_matrix_of_low_rank_stays_as_it_is(spark):
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=(30, 2)) @ rng.normal(size=(2, 6))
+    got = {r["index"]: r["values"] for r in matrices.matrix_low_rank(wide(spark, [(i, *a[i]) for i in range(30)]), 3).collect()}
+    assert np.allclose([got[i] for i in range(30)], a)
+
+
 def test_gram_paths_agree_with_numpy(spark):
     rows = [(0, 1, 2, 3), (2, 4, 5, 6), (0, -1, 0, 2), (3, 1, 1, 1), (3, 2, 0, 0), (3, 0, 0, 5)]
     a = np.zeros((4, 3))

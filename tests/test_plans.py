@@ -34,10 +34,11 @@ def test_image_metadata_stays_in_the_jvm(spark, sf001):
         assert python_node not in p
 
 
-def test_matrix_product_broadcasts_and_never_pairs_everything(spark, sf001):
+def test_matrix_product_multiplies_whole_rows(spark, sf001):
     p = plan(matrices.matrix_multiply_entries(tables.matrix_left(spark, sf001), tables.matrix_right(spark, sf001)))
-    assert "BroadcastHashJoin" in p
-    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    assert "MapInArrow" in p
+    assert "Join" not in p and "CartesianProduct" not in p
+    assert p.index("MapInArrow") > p.index("Exchange")  # only products are shuffled, added up per task
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
