@@ -51,19 +51,20 @@ def as_of(
     kind = versions.schema["version"].dataType
     fact = F.struct(*(F.col(f"`{c}`") for c in facts.columns)).alias("_fact")
     placed = facts[key].isNotNull() & facts[at].isNotNull()
-    line = facts.filter(placed).select(
-        facts[key].alias("_key"), facts[at].alias("_at"), F.lit(None).cast(kind).alias("version"), F.lit(True).alias("_is_fact"), fact
+    # Facts without a key or time meet no version, so any task may have them.
+    spread = F.when(placed, 0).otherwise(F.monotonically_increasing_id() % 1000)
+    line = facts.select(
+        facts[key].alias("_key"), facts[at].alias("_at"), F.lit(None).cast(kind).alias("version"), F.lit(True).alias("_is_fact"), spread.alias("_spread"), fact
     )
     known = versions.filter(F.col(key).isNotNull() & F.col(at).isNotNull()).select(
-        F.col(key).alias("_key"), F.col(at).alias("_at"), "version", F.lit(False).alias("_is_fact")
+        F.col(key).alias("_key"), F.col(at).alias("_at"), "version", F.lit(False).alias("_is_fact"), F.lit(0).cast("bigint").alias("_spread")
     )
     line = line.unionByName(known, allowMissingColumns=True).withColumn("_slice", slice_of(F.col("_at")))
-    slices = line.groupBy("_key", "_slice").agg(best(F.col("version")).alias("version"), F.max("_is_fact").alias("_is_fact"))
+    slices = line.filter("_key is not null and _at is not null").groupBy("_key", "_slice").agg(best(F.col("version")).alias("version"), F.max("_is_fact").alias("_is_fact"))
     earlier = best(F.col("version")).over(Window.partitionBy("_key").orderBy("_slice").rowsBetween(*_BEFORE))
     # What was known before a slice joins it as a version without a time, which sorts first.
     brought = slices.select("_key", "_slice", earlier.alias("version"), "_is_fact").filter("_is_fact and version is not null")
-    line = line.unionByName(brought.withColumn("_is_fact", F.lit(False)), allowMissingColumns=True)
-    by_now = Window.partitionBy("_key", "_slice").orderBy(F.asc_nulls_first("_at"))  # facts see versions of the same time
-    found = line.withColumn("version", best(F.col("version")).over(by_now)).filter("_is_fact").select("_fact", "version")
-    apart = facts.filter(~placed).select(fact, F.lit(None).cast(kind).alias("version"))
-    return found.unionByName(apart).select("_fact.*", "version")
+    brought = brought.withColumns({"_is_fact": F.lit(False), "_spread": F.lit(0).cast("bigint")})
+    line = line.unionByName(brought, allowMissingColumns=True)
+    by_now = Window.partitionBy("_key", "_slice", "_spread").orderBy(F.asc_nulls_first("_at"))  # facts see versions of the same time
+    return line.withColumn("version", best(F.col("version")).over(by_now)).filter("_is_fact").select("_fact.*", "version")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import parse_local_datetime
 from orderlens.operators.timeline import as_of, running_total
+from orderlens.sources.files import checkpointed
 
 #: Units in a slice of a product's running totals. A row has at least one unit, so a slice has no more rows.
-UNITS_IN_A_SLICE = 1_000_000
+UNITS_IN_A_SLICE = 50_000
 
 
 def _timed(rows: DataFrame) -> DataFrame:
@@ -58,9 +59,9 @@ def stock_lot_sellout(stock: DataFrame, orders: DataFrame) -> DataFrame:
     lots = stock.groupBy(F.col("id").alias("stock_id")).agg(
         F.min("product_id").alias("product_id"), F.sum("quantity").alias("quantity"), F.min("at").alias("stocked_at")
     )
-    lots = running_total(lots, "product_id", "stocked_at", "quantity", then=("stock_id",))
+    lots = checkpointed(running_total(lots, "product_id", "stocked_at", "quantity", then=("stock_id",)))
     sales = orders.groupBy("product_id", "at").agg(F.sum("quantity").alias("quantity"))
-    sales = running_total(sales, "product_id", "at", "quantity")
+    sales = checkpointed(running_total(sales, "product_id", "at", "quantity"))
     # Along falling totals, the sales before a lot are those that cover it; the earliest of them sold it out.
     covered = as_of(
         lots.withColumn("place", -F.col("total")),
