@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.wordhash import Words, blocks, words
+from orderlens.llm.wordhash import Words, blocks, sequences, words
 
 #: Walks are added until they find this share of items with as many edits as are allowed.
 RECALL = 0.99
@@ -85,6 +85,7 @@ class _Items:
         found = words(pa.array(texts, pa.string()), lower=True)
         items = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
         kept = [(i, w) for i, w in zip(ids, items, strict=True) if len(w) >= min_words]
+        self.short = _ShortItems([(i, w) for i, w in zip(ids, items, strict=True) if 0 < len(w) < min_words])
         self.ids, self.words = [i for i, _ in kept], [w for _, w in kept]
         self.lists = [w.tolist() for w in self.words]
         every = _joined(self.words)
@@ -124,6 +125,30 @@ class _Items:
         return near
 
 
+class _ShortItems:
+    """Items too short for edits, looked up by all their words."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for n in {len(w) for _, w in items}:
+            own = [(i, w) for i, w in items if len(w) == n]
+            keys, _ = sequences(_joined([w for _, w in own]), n)
+            order = np.argsort(keys, kind="stable")
+            self.by_length[n] = keys[order], np.array([i for i, _ in own], dtype=np.int64)[order]
+
+    def find(self, found: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text, item, first word, number of words and edits (0), for the first place in each text."""
+        text = found.text_of_word()
+        for n, (known, ids) in self.by_length.items():
+            keys, at = sequences(found, n)
+            first = np.searchsorted(known, keys)
+            hit = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == keys)
+            _, once = np.unique(text[at[hit]] * len(known) + first[hit], return_index=True)
+            for k in hit[once]:
+                for item in ids[first[k] : np.searchsorted(known, keys[k], side="right")]:
+                    yield int(text[at[k]]), int(item), int(at[k] - found.first[text[at[k]]]), n, 0
+
+
 def _with_owner(owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return owner.astype(np.uint64) << np.uint64(32) | keys
 
@@ -161,8 +186,8 @@ def find_leaks(
     document and item: ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``edits``.
 
     Documents without such a passage have no row. Null texts hold and are no passage, and rows without
-    an id are left out. Items of fewer than ``min_words`` words can't be told from chance and aren't
-    looked for.
+    an id are left out. Items of fewer than ``min_words`` words are only found verbatim, and those without words
+    never.
     """
     items = items.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
     items = items.filter("id is not null and text is not null").distinct()
@@ -174,11 +199,13 @@ def find_leaks(
         known = _Items(part["id"].to_pylist(), part["text"].to_pylist(), min_words, max_edit_percent)
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches if known.ids else ():
+            for batch in batches:
                 for block in blocks(batch["text"]):
-                    rows = _leaks(words(batch["text"][block], lower=True), known, max_edit_percent)
+                    found = words(batch["text"][block], lower=True)
                     ids = batch["id"][block].to_pylist()
-                    columns = zip(*((ids[t], known.ids[i], *rest) for (t, i), rest in rows.items()), strict=True)
+                    rows = [(ids[t], known.ids[i], *rest) for (t, i), rest in _leaks(found, known, max_edit_percent).items()]
+                    rows += [(ids[t], *rest) for t, *rest in known.short.find(found)]
+                    columns = zip(*rows, strict=True)
                     arrays = [pa.array(c, pa.int64()) for c in columns] or [pa.array([], pa.int64())] * 5
                     yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "item_id", "first_word", "n_words", "edits"])
 

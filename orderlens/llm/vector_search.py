@@ -22,8 +22,8 @@ _FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
 def _leaves(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """The rows of each leaf: split at the median of the widest dimension."""
-    if len(rows) <= LEAF:
+    """The rows of each leaf: split at the median of the widest dimension. Empty vectors stay together."""
+    if len(rows) <= LEAF or not vectors.shape[1]:
         return [rows]
     spread = np.ptp(vectors[rows], axis=0)
     half = len(rows) // 2

@@ -6,6 +6,8 @@ import base64
 import gzip
 import os
 import random
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -20,7 +22,7 @@ from orderlens.llm.chat_format import format_chats
 from orderlens.llm.decontamination import find_leaks
 from orderlens.llm.near_duplicates import near_duplicates
 from orderlens.llm.repeated_spans import without_repeated_spans
-from orderlens.llm.secret_scan import find_secrets, redact_secrets, scan
+from orderlens.llm.secret_scan import PIECE, find_secrets, redact_secrets, scan
 from orderlens.llm.url_filter import Entry, filter_urls
 from orderlens.llm.vector_search import top_k_products
 
@@ -61,10 +63,17 @@ def test_repeated_spans_of_odd_rows(spark, odd_documents):
 def test_leaks_of_odd_rows(spark, odd_documents):
     first = " ".join(WORDS.split()[:20])
     items = spark.createDataFrame([(1, first), (2, None), (None, WORDS), (3, "one two"), (1, first)], "item_id bigint, text string")
-    assert {(r.doc_id, r.item_id, r.edits) for r in find_leaks(odd_documents, items).collect()} == {(1, 1, 0), (3, 1, 0)}
+    assert {(r.doc_id, r.item_id, r.edits) for r in find_leaks(odd_documents, items).collect()} == {(1, 1, 0), (3, 1, 0), (7, 3, 0)}
     assert find_leaks(odd_documents, items.limit(0)).count() == find_leaks(odd_documents.limit(0), items).count() == 0
 
 
+def test_short_items_are_found_verbatim(spark):
+    items = spark.createDataFrame([(1, "What is Rust?"), (2, "what  is rust?"), (3, "so"), (4, " ")], "item_id bigint, text string")
+    docs = documents(spark, (1, "So: what is\nRUST? what is rust?"), (2, "what is this rust?"), (3, "so what is"), (4, "rust? what is"))
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.edits) for r in find_leaks(docs, items).collect()}
+    assert got == {(1, 1, 1, 3, 0), (1, 2, 1, 3, 0), (3, 3, 0, 1, 0)}
+
+
 def test_edited_items_are_found(spark):
     """With one word in ten edited, at least nine of ten items are found."""
     rng = random.Random(1)
@@ -146,6 +155,42 @@ def test_secrets_in_wrapped_and_prefixed_base64():
             assert scan(f"see {text}\n")[1] == [(4, 0, 4 + len(text))]
 
 
+def test_secrets_in_damaged_streams():
+    """The credentials are made up for this test."""
+    noise = random.Random(1).randbytes(3000)
+    for raw in (gzip.compress(b"password=hunter2hunter2\n" + noise), zlib.compress(b"password=hunter2hunter2\n" + noise)):
+        cut = base64.b64encode(raw[: len(raw) * 3 // 4]).decode()
+        damaged = base64.b64encode(raw[:2000] + bytes(50) + raw[2050:]).decode()
+        assert scan(f"see {cut}")[1] == [(4, 0, 4 + len(cut))]
+        assert (4, 0) in {(start, kind) for start, kind, _ in scan(f"see {damaged}")[1]}
+
+
+def test_secrets_in_data_that_unpacks_to_much_more():
+    """The credentials are made up for this test. One stands where two pieces meet."""
+    size = 60_000_000
+    content = bytearray(size)
+    for at in (PIECE - 9, size - 100):
+        content[at : at + 25] = b" password=hunter2hunter2 "
+        text = base64.b64encode(gzip.compress(bytes(content))).decode()
+        tracemalloc.start()
+        assert scan(text)[1] == [(0, 0, len(text))]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < size
+        content[at : at + 25] = bytes(25)
+
+
+def test_base64_is_decoded_once():
+    """Text that breaks off again and again, so that each part could start a decoding of all the rest."""
+    part = base64.b64encode(b"hello hello hello\xff\xfe\xfd\xff").decode().rstrip("=") + "/"
+    seconds = []
+    for n in (4000, 16000):
+        start = time.process_time()
+        scan(part * n)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 10 * seconds[0]  # 16 times if each part cost as much as all that follows
+
+
 def test_tokens_of_long_and_odd_texts(spark, bpe, odd_documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(3)
@@ -166,6 +211,12 @@ def test_products_of_odd_vectors(spark):
     assert top_k_products(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_products_of_many_empty_vectors(spark):
+    df = spark.range(600).select(F.col("id").alias("vec_id"), F.array().cast("array<double>").alias("embedding"))
+    got = sorted(tuple(r) for r in top_k_products(df, df.filter("vec_id = 1"), k=3).collect())
+    assert got == [(1, 1, 0, 0), (1, 2, 2, 0), (1, 3, 3, 0)]
+
+
 def test_chats_of_odd_rows(spark):
     """The turns are made up for this test."""
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, None, None), (2, 1, None, None), (3, 0, "user", "<|im_end|>"), (None, 0, "user", "x")]

@@ -161,7 +161,7 @@ def test_leaked_benchmark_items(spark, folder):
     items = {i["item_id"]: split(i["text"]) for i in table(folder, "benchmark")}
     found = {(r.doc_id, r.item_id): r for r in queries.leaked_benchmark_items(spark, folder).collect()}
     text = {i: b" %s " % b" ".join(w) for i, w in docs.items()}
-    verbatim = {(d, i) for i, w in items.items() if len(w) >= 8 for d, t in text.items() if b" %s " % b" ".join(w) in t}
+    verbatim = {(d, i) for i, w in items.items() if w for d, t in text.items() if b" %s " % b" ".join(w) in t}
     assert verbatim and verbatim <= {k for k, r in found.items() if r.edits == 0}
     for (d, i), r in found.items():
         passage, item = docs[d][r.first_word : r.first_word + r.n_words], items[i]
