@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import baskets, estimates, exports, integrity, layouts, loading, matrices, profiles, runs, sales, stock
+from orderlens.plans import baskets, estimates, exports, integrity, layouts, loading, matrices, profiles, runs, sales, stock, suggestions
 from orderlens.sources import files, storage, tables
 
 
@@ -168,6 +168,15 @@ def retail_tables_load(spark, data_dir, root=None) -> DataFrame:
     return loading.retail_tables_load(spark, tables.client_orders(spark, data_dir), tables.stock_orders(spark, data_dir), log, root)
 
 
+def client_product_suggestions(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Ten new products for each client; the back-test is written beside them as ``back_test``."""
+    suggested, back_test = suggestions.client_product_suggestions(tables.client_orders(spark, data_dir))
+    folder = _run_folder(spark, "client_product_suggestions", output_root, run_id)
+    files.write_csv(suggested, f"{folder}/client_product_suggestions")
+    files.write_csv(back_test, f"{folder}/back_test", single_file=True)
+    return suggested
+
+
 def product_demand_trend(spark, data_dir) -> DataFrame:
     """Least-squares monthly demand trend per product."""
     return sales.product_demand_trend(tables.client_orders(spark, data_dir))
