@@ -68,11 +68,11 @@ def shapes(texts: pa.Array, bits: int = 14) -> Bags:
     return np.concatenate([[0], np.cumsum(counts + repeats * SIZE)]), items
 
 
-def means(bags: Bags, values: np.ndarray) -> np.ndarray:
-    """Each text's mean of its items' values; 0 for a text without items."""
+def means(bags: Bags, values: np.ndarray, neutral: int = 0) -> np.ndarray:
+    """Each text's mean of its items' values and of ``neutral`` further ones of 0; 0 for a text without items."""
     first, items = bags
     sizes = np.diff(first)
-    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values[items], len(sizes)) / np.maximum(sizes, 1)
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values[items], len(sizes)) / np.maximum(sizes + neutral, 1)
 
 
 class Sample(NamedTuple):
@@ -92,12 +92,12 @@ class Sample(NamedTuple):
 
 
 def training_sample(
-    docs: DataFrame, labels: DataFrame, bag: Callable[[pa.Array], Bags], n_items: int, most_rows: int, min_texts: int = 1
+    docs: DataFrame, labels: DataFrame, bag: Callable[[pa.Array], Bags], n_items: int, most_rows: int, min_texts: int = 1, neutral: int = 0
 ) -> Sample:
     """The bags of at most ``most_rows`` labelled texts, chosen by a hash of their id.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``. Items that fewer than
-    ``min_texts`` of the texts have are left out. Only this sample comes to the driver: ``most_rows``
+    ``min_texts`` of the texts have are left out, and ``neutral`` counts as in :func:`means`. Only this sample comes to the driver: ``most_rows``
     rows, each with at most ``n_items`` counts.
     """
 
@@ -108,7 +108,7 @@ def training_sample(
         return pa.StructArray.from_arrays(
             [
                 pa.array([i.astype(np.int32).tobytes() for i, _ in rows], pa.binary()),
-                pa.array([(n / max(1, n.sum())).astype(np.float32).tobytes() for _, n in rows], pa.binary()),
+                pa.array([(n / max(1, n.sum() + neutral)).astype(np.float32).tobytes() for _, n in rows], pa.binary()),
             ],
             ["items", "shares"],
         )

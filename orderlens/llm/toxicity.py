@@ -23,6 +23,9 @@ BUCKETS = 2**_BITS
 #: Texts that the model learns from, at most; they are all that comes to the driver.
 TRAINING_ROWS = 8000
 
+#: N-grams without any leaning that every text has besides its own. A few words alone then prove little.
+NEUTRAL = 80
+
 #: Means over hundreds of n-grams are small, so they are scaled up before the softmax.
 _GAIN = 400.0
 
@@ -39,7 +42,7 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; null counts as an empty text."""
-        parts = [means(_bag(texts[part]), self.odds) for part in blocks(texts, 500_000)]
+        parts = [means(_bag(texts[part]), self.odds, NEUTRAL) for part in blocks(texts, 500_000)]
         return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *parts]) + self.base, -50, 50)))
 
 
@@ -68,7 +71,7 @@ def fit(sample: Sample, dimensions: int = 8, epochs: int = 120) -> ToxicityModel
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from at most ``most_rows`` of the texts that ``labels`` (``doc_id``, ``label``) marks 0 or 1."""
-    return fit(training_sample(docs, labels, _bag, BUCKETS, most_rows, min_texts=20))
+    return fit(training_sample(docs, labels, _bag, BUCKETS, most_rows, min_texts=20, neutral=NEUTRAL))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -244,6 +245,18 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert ranked_right({r.doc_id: r.score for r in result}, truth) > 0.9
 
 
+def test_clean_excerpts_are_not_toxic(spark, data_root):
+    from orderlens.llm.toxicity import train_toxicity
+
+    folder = str(data_root / "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    model = train_toxicity(docs, labels.filter("crc32(cast(doc_id as string)) % 5 != 0").select("doc_id", labels.toxic.alias("label")))
+    text = {d["doc_id"]: d["text"] for d in table(folder, "documents")}
+    clean = [text[x["doc_id"]] or "" for x in table(folder, "labels") if held_out(x["doc_id"]) and x["toxic"] == 0]
+    for n, most in ((2, 0.05), (5, 0.05), (10_000, 0.02)):
+        assert np.mean(model.score(pa.array([" ".join(t.split()[:n]) for t in clean])) >= 0.5) <= most
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     from orderlens.llm.quality import quality_of, train_quality
 
