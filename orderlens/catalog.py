@@ -11,7 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import baskets, estimates, exports, integrity, layouts, loading, matrices, profiles, runs, sales, stock, suggestions
+from orderlens.plans import (
+    baskets,
+    columns,
+    drivers,
+    estimates,
+    exports,
+    history,
+    integrity,
+    layouts,
+    loading,
+    matrices,
+    profiles,
+    runs,
+    sales,
+    stock,
+    suggestions,
+)
 from orderlens.sources import files, storage, tables
 
 
@@ -168,6 +184,23 @@ def retail_tables_load(spark, data_dir, root=None) -> DataFrame:
     return loading.retail_tables_load(spark, tables.client_orders(spark, data_dir), tables.stock_orders(spark, data_dir), log, root)
 
 
+def client_detail_history(spark, data_dir, root=None) -> DataFrame:
+    """The registry log added to the history of client details under ``root``, by default a new folder."""
+    root = root or _run_folder(spark, "client_detail_history", None, None)
+    return spark.read.parquet(history.add_to_history(tables.read_table(spark, data_dir, "client_registry_log"), root))
+
+
+def feed_column_profile(spark, data_dir) -> DataFrame:
+    """Gaps, distinct values and skew of every column of the order, stock and client feeds."""
+    names = ("client_orders", "stock_orders", "client_registry", "client_registry_log")
+    return columns.feed_column_profile({name: tables.read_table(spark, data_dir, name) for name in names})
+
+
+def revenue_change_drivers(spark, data_dir) -> DataFrame:
+    """Each month's change in revenue by prices, volumes, and products that came or went."""
+    return drivers.revenue_change_drivers(tables.client_orders(spark, data_dir))
+
+
 def client_product_suggestions(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
     """Ten new products for each client; the back-test is written beside them as ``back_test``."""
     suggested, back_test = suggestions.client_product_suggestions(tables.client_orders(spark, data_dir))
