@@ -9,6 +9,8 @@ DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (
@@ -17,12 +19,14 @@ from orderlens.plans import (
     drivers,
     estimates,
     exports,
+    forecasts,
     history,
     integrity,
     layouts,
     loading,
     matrices,
     profiles,
+    release,
     runs,
     sales,
     stock,
@@ -184,6 +188,39 @@ def retail_tables_load(spark, data_dir, root=None) -> DataFrame:
     return loading.retail_tables_load(spark, tables.client_orders(spark, data_dir), tables.stock_orders(spark, data_dir), log, root)
 
 
+def _tested_forecast(spark: SparkSession, job: str, found: tuple[DataFrame, DataFrame], output_root: str | None, run_id: str | None) -> DataFrame:
+    """Write a forecast and, beside it, its ``back_test``; return the forecast."""
+    forecast, back_test = found
+    folder = _run_folder(spark, job, output_root, run_id)
+    files.write_csv(forecast, f"{folder}/{job}")
+    files.write_csv(back_test, f"{folder}/back_test", single_file=True)
+    return forecast
+
+
+def stock_order_proposals(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """What to order of every product for the next month."""
+    found = forecasts.stock_order_proposals(tables.client_orders(spark, data_dir), tables.stock_orders(spark, data_dir))
+    return _tested_forecast(spark, "stock_order_proposals", found, output_root, run_id)
+
+
+def client_return_forecast(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """The chance that each client orders again within a month."""
+    found = forecasts.client_return_forecast(tables.client_orders(spark, data_dir))
+    return _tested_forecast(spark, "client_return_forecast", found, output_root, run_id)
+
+
+def orders_shareable_release(spark, data_dir, secret: bytes | None = None, output_root=None, run_id=None) -> DataFrame:
+    """Client orders without names and real client ids, written as Parquet.
+
+    Pass the same ``secret`` to get the same client keys again. By default it is new, and forgotten afterwards.
+    """
+    log = tables.read_table(spark, data_dir, "client_registry_log")
+    shared = release.shareable_orders(tables.client_orders(spark, data_dir), log, secret or secrets.token_bytes(32))
+    folder = _run_folder(spark, "orders_shareable_release", output_root, run_id)
+    shared.write.parquet(f"{folder}/orders")
+    return spark.read.schema(shared.schema).parquet(f"{folder}/orders")
+
+
 def client_detail_history(spark, data_dir, root=None) -> DataFrame:
     """The registry log added to the history of client details under ``root``, by default a new folder."""
     root = root or _run_folder(spark, "client_detail_history", None, None)
@@ -443,6 +480,11 @@ def profile_damaged_images(spark, data_dir) -> DataFrame:
     return profiles.profile_damaged_images(tables.profiles(spark, data_dir))
 
 
+def profile_images_converted(spark, data_dir) -> DataFrame:
+    """The undamaged profile images as plain red, green and blue bytes."""
+    return profiles.profile_images_converted(tables.profiles(spark, data_dir))
+
+
 def profile_phone_directory(spark, data_dir) -> DataFrame:
     """One row per listed phone number with the owner's names."""
     return profiles.profile_phone_directory(tables.profiles(spark, data_dir))

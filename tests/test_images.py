@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens import catalog
 from orderlens.functions.netpbm import pixel_counts
+from orderlens.plans.profiles import profile_images_converted
 from orderlens.sources import tables
 
 SPACE = rb"(?:[ \t\r\n\x0b\x0c]|#[^\r\n]*)+"
@@ -65,3 +66,53 @@ def test_headers_of_every_kind(spark):
     got = [tuple(r.c) if r.c else None for r in spark.createDataFrame(rows, "data string").select(pixel_counts(F.col("data")).alias("c")).collect()]
     assert got == [counts(d) for (d,) in rows]
     assert got[:6] == [("P1", 6, 5), ("P4", 4, 4), ("P2", 4, 4), ("P3", 3, 2), ("P5", 2, 1), ("P6", 3, 3)]
+
+
+def colours(data: str):
+    """Width, height and colour bytes of an undamaged image, pixel by pixel."""
+    found = counts(data)
+    if not found or found[2] < found[1]:
+        return None
+    magic, raw = found[0], base64.b64decode(re.sub(r"[\r\n]", "", data))
+    header = re.match(rb"P\d(?:" + SPACE + rb"\d+){%d}" % (2 if magic in ("P1", "P4") else 3), raw)
+    width, height, *most = map(int, re.findall(rb"\d+", re.sub(rb"#[^\r\n]*", b" ", header[0][2:])))
+    most = most[0] if most else 1
+    pixels = raw[header.end() + 1 :]
+    if not width or not height or not 0 < most < 65536:
+        return None
+
+    def value(at: int) -> int:
+        if magic == "P4":
+            row, column = divmod(at, width)
+            return 1 - (pixels[row * -(-width // 8) + column // 8] >> (7 - column % 8) & 1)
+        if magic == "P1":
+            return 1 - int(texts[at])
+        if magic in ("P2", "P3"):
+            return int(texts[at])
+        return int.from_bytes(pixels[2 * at : 2 * at + 2]) if most > 255 else pixels[at]
+
+    texts = re.findall(rb"[01]" if magic == "P1" else rb"\d+", pixels)
+    scaled = [(2 * 255 * min(value(at), most) + most) // (2 * most) for at in range(width * height * (3 if magic in ("P3", "P6") else 1))]
+    return width, height, bytes(scaled if magic in ("P3", "P6") else [v for v in scaled for _ in range(3)])
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_converted_images_of_profiles(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    rows = tables.profiles(spark, folder).filter("image.data is not null").collect()
+    want = Counter((r.firstName, r.lastName, *c) for r in rows if (c := colours(r.image.data)))
+    got = Counter((r.firstName, r.lastName, r.width, r.height, bytes(r.rgb)) for r in catalog.profile_images_converted(spark, folder).collect())
+    assert want and got == want
+
+
+def test_equal_pictures_in_every_encoding(spark):
+    images = [  # made-up pictures: black and white twice, grey three times, colour three times, then three without a row
+        b"P1 3 2 101 010", b"P4 3 2 \xa0\x40", b"P2 2 1 9 4 000000000000000000000123", b"P5 2 1 9 \x04\xff", b"P5 2 1 900 \x01\x90\xff\xff",
+        b"P3 1 1 255 1 2 3 4", b"P6 1 1 255 \x01\x02\x03\x04", b"P6 1 1 65535 \x01\x01\x02\x02\x03\x03", b"P5 0 1 9 ", b"P5 1 1 0 a", b"P5 1 1 65536 ab",
+    ]
+    texts = [base64.b64encode(i).decode() for i in images]
+    rows = [(str(i), None, (t,)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "firstName string, lastName string, image struct<data: string>")
+    got = {int(r.firstName): (r.width, r.height, bytes(r.rgb)) for r in profile_images_converted(table).collect()}
+    assert got == {i: c for i, t in enumerate(texts) if (c := colours(t))} and len(got) == 8
+    assert got[0] == got[1] and got[2] == got[3] == got[4] == (2, 1, b"qqq\xff\xff\xff") and got[5] == got[6] == got[7] == (1, 1, b"\1\2\3")
