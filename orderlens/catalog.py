@@ -24,6 +24,7 @@ from orderlens.plans import (
     integrity,
     layouts,
     loading,
+    lookup_layout,
     matrices,
     profiles,
     release,
@@ -510,6 +511,12 @@ def partition_size_profile(spark, data_dir, output_root=None, run_id=None) -> Da
     return layouts.write_layout_reports(tables.client_orders(spark, data_dir), folder)
 
 
+def orders_two_key_layout(spark, data_dir, output_root=None, run_id=None) -> DataFrame:
+    """Orders stored so that one client or one product is found in few files, and how few."""
+    folder = _run_folder(spark, "orders_two_key_layout", output_root, run_id)
+    return lookup_layout.orders_two_key_layout(spark, tables.client_orders(spark, data_dir), f"{folder}/orders")
+
+
 def client_range_layout_check(spark, data_dir) -> DataFrame:
     """Client orders in 15 client ranges: every client in one partition, no overlaps."""
     return layouts.client_range_layout_check(tables.client_orders(spark, data_dir))
