@@ -17,6 +17,10 @@ def _orders(spark, n=200):
     return spark.createDataFrame(rows, schemas.CLIENT_ORDERS)
 
 
+def test_integrity_totals_have_no_group_for_each_order(spark):
+    assert runs.integrity_totals(_orders(spark)).count() == 9 + 5
+
+
 def test_best_products_equal_those_of_all_scores(spark):
     rng = np.random.default_rng(1)
     n, k = 700, 10
