@@ -16,22 +16,22 @@ def column_profile(table: DataFrame) -> DataFrame:
     types), ``distinct_values`` and ``top_rows``, also for a table without rows. Text is compared exactly; 0.0
     equals -0.0, and all NaN are one value.
 
-    The table is read once. Equal values are counted within each task before they are shuffled, so a value
-    that fills most rows isn't gathered in one task.
+    Each column is read and counted by itself, so that a task holds the distinct values of one column only. They are
+    counted within each task before they are shuffled, so a value that fills most rows isn't gathered in one task.
     """
     types = dict(table.dtypes)
     as_text = lambda name: (F.col(f"`{name}`") + F.lit(0.0) if types[name] in ("double", "float") else F.col(f"`{name}`")).cast("string")
-    cells = F.array(*[F.struct(F.lit(at).alias("at"), as_text(name).alias("value")) for at, name in enumerate(types)])
-    per_value = table.select(F.inline(cells)).groupBy("at", "value").agg(F.count("*").alias("n"))
     known = F.col("value").isNotNull()
     number = lambda x: F.coalesce(x, F.lit(0)).cast("bigint")
-    found = per_value.groupBy("at").agg(
+    counted = lambda at, name: table.select(as_text(name).alias("value")).groupBy("value").agg(F.count("*").alias("n")).agg(
+        F.lit(at).alias("at"),
         F.sum("n").alias("rows"),
         F.sum(F.when(~known, F.col("n"))).alias("nulls"),
         F.sum(F.when(F.col("value").rlike(r"^ *+\z"), F.col("n"))).alias("blanks"),
         F.count("value").alias("distinct_values"),
         F.max(F.when(known, F.col("n"))).alias("top_rows"),
     )
+    found = reduce(DataFrame.unionByName, [counted(at, name) for at, name in enumerate(types)])
     names = F.array(*[F.struct(F.lit(at).alias("at"), F.lit(n).alias("column_name"), F.lit(t == "string").alias("is_text")) for at, (n, t) in enumerate(types.items())])
     return (
         table.sparkSession.range(1)

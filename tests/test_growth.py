@@ -21,6 +21,11 @@ def test_integrity_totals_have_no_group_for_each_order(spark):
     assert runs.integrity_totals(_orders(spark)).count() == 9 + 5
 
 
+def test_columns_are_profiled_one_at_a_time(spark):
+    plan = column_profile(_orders(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[value" in plan and "keys=[at" not in plan
+
+
 def test_best_products_equal_those_of_all_scores(spark):
     rng = np.random.default_rng(1)
     n, k = 700, 10
