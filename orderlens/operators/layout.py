@@ -9,6 +9,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows that :func:`in_pieces` gives to a task.
+TASK_ROWS = 500_000
+
 
 def layout(
     df: DataFrame, n: int | None = None, range_by: Sequence[Column | str] | None = None
@@ -26,6 +29,14 @@ def layout(
     return df
 
 
+def in_pieces(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Lay ``df`` out by ``keys``, such that a task gets about ``TASK_ROWS`` of its ``rows`` rows.
+
+    For steps that sort or group rows in memory: a task then needs no more of it when the table grows.
+    """
+    return df.repartition(rows // TASK_ROWS + 1, *keys)
+
+
 def rows_per_partition(df: DataFrame, n: int | None = None) -> DataFrame:
     """``(partition_index, partition_size)`` for every partition of ``df``, empty ones included.
 

@@ -21,6 +21,12 @@ def test_integrity_totals_have_no_group_for_each_order(spark):
     assert runs.integrity_totals(_orders(spark)).count() == 9 + 5
 
 
+def test_more_orders_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 10)
+    gaps = sales.client_order_gaps(_orders(spark))
+    assert gaps.rdd.getNumPartitions() == 21 and gaps.count() == 9
+
+
 def test_columns_are_profiled_one_at_a_time(spark):
     plan = column_profile(_orders(spark))._jdf.queryExecution().executedPlan().toString()
     assert "keys=[value" in plan and "keys=[at" not in plan
