@@ -17,18 +17,23 @@ def with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn("month", month_name(parse_local_datetime("timestamp")))
 
 
-def order_layouts(orders: DataFrame, n: int = LAYOUT_PARTITIONS) -> dict[str, DataFrame]:
-    """The five layouts of client orders compared by the study."""
+def order_layouts(orders: DataFrame, n: int = LAYOUT_PARTITIONS, stored: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five layouts of client orders compared by the study.
+
+    The scan's layout is that of ``orders``. The others, which read all rows up to twice each, are made from
+    ``stored`` if it is given: the same rows in a form that is cheaper to read.
+    """
+    stored = orders if stored is None else stored
     return {
         "scan": lay.layout(orders),
-        "range_id": lay.layout(orders, range_by=["id"]),
-        f"round_robin_{n}": lay.layout(orders, n),
-        f"range_client_{n}": lay.layout(orders, n, range_by=["client_id"]),
-        f"range_product_month_{n}": lay.layout(with_month(orders), n, range_by=["product_id", "month"]),
+        "range_id": lay.layout(stored, range_by=["id"]),
+        f"round_robin_{n}": lay.layout(stored, n),
+        f"range_client_{n}": lay.layout(stored, n, range_by=["client_id"]),
+        f"range_product_month_{n}": lay.layout(with_month(stored), n, range_by=["product_id", "month"]),
     }
 
 
-def partition_size_profile(orders: DataFrame, n: int = LAYOUT_PARTITIONS) -> DataFrame:
+def partition_size_profile(orders: DataFrame, n: int = LAYOUT_PARTITIONS, stored: DataFrame | None = None) -> DataFrame:
     """Rows per partition of every layout, empty partitions included.
 
     Inside a union, tasks are numbered across all layouts, so each layout's partitions are
@@ -38,7 +43,7 @@ def partition_size_profile(orders: DataFrame, n: int = LAYOUT_PARTITIONS) -> Dat
         lay.rows_per_partition(df, n if name.endswith(f"_{n}") else None).select(
             F.lit(name).alias("layout"), "partition_index", "partition_size"
         )
-        for name, df in order_layouts(orders, n).items()
+        for name, df in order_layouts(orders, n, stored).items()
     ]
     out = reports[0]
     for r in reports[1:]:
@@ -80,9 +85,9 @@ def product_month_range_layout_check(orders: DataFrame, n: int = LAYOUT_PARTITIO
     ).select("partitions", "total_rows", split.agg(F.count(F.lit(1))).scalar().alias("split_keys"))
 
 
-def write_layout_reports(orders: DataFrame, folder: str, n: int = LAYOUT_PARTITIONS) -> DataFrame:
+def write_layout_reports(orders: DataFrame, folder: str, n: int = LAYOUT_PARTITIONS, stored: DataFrame | None = None) -> DataFrame:
     """Write one header CSV of partition sizes per layout, largest first; return the profile."""
-    profile = files.checkpointed(partition_size_profile(orders, n))
+    profile = files.checkpointed(partition_size_profile(orders, n, stored))
     for name in order_layouts(orders, n):
         report = profile.where(F.col("layout") == name).select("partition_size").orderBy(
             F.desc("partition_size")

@@ -32,6 +32,15 @@ def test_columns_are_profiled_one_at_a_time(spark):
     assert "keys=[value" in plan and "keys=[at" not in plan
 
 
+def test_feeds_are_parsed_once(spark, out_dir, monkeypatch):
+    _orders(spark).write.option("compression", "gzip").json(f"{out_dir}/json")
+    parsed = []
+    monkeypatch.setattr(files, "read_jsonl", lambda s, folder, schema: parsed.append(folder) or s.read.schema(schema).json(f"{out_dir}/json"))
+    jobs = ["product_units_ranking", "calendar_rankings_run", "sales_insights_run"]
+    written = feeds.run_feed_jobs(spark, {"orders": "orders"}, f"{out_dir}/run", jobs)
+    assert parsed == ["orders"] and written.count() == 8
+
+
 def test_best_products_equal_those_of_all_scores(spark):
     rng = np.random.default_rng(1)
     n, k = 700, 10
