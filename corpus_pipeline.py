@@ -71,9 +71,14 @@ def free_of_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every document; ``n_chars`` is the length of what the tokens decode to."""
+    """Encode every document; ``n_chars`` is the length of what the tokens decode to.
+
+    The tokens are stored before they are decoded, so that no task holds two Python processes with a vocabulary each.
+    """
+    shared_root(spark)
     bpe = load_bpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = bpe_encode(docs, bpe).withColumn("n_chars", F.length(bpe_decode(bpe, F.col("ids"))).cast("long"))
+    encoded = bpe_encode(docs, bpe).checkpoint()
+    encoded = encoded.withColumn("n_chars", F.length(bpe_decode(bpe, F.col("ids"))).cast("long"))
     return encoded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), "n_chars", "ids")
 
 

@@ -225,7 +225,8 @@ def near_duplicates(
 
     stars = members.filter("id > hub").select(F.col("hub").alias("low"), F.col("id").alias("high")).distinct().checkpoint()
     links = _star_links(stars, docs, shingle_words, min_percent).checkpoint()
-    others = _other_links(members, connected_components(links), docs, shingle_words, min_percent)
+    # Stored, as a task that compared texts and went on to join links would hold two Python processes at once.
+    others = _other_links(members, connected_components(links), docs, shingle_words, min_percent).checkpoint()
     component_of = connected_components(links.union(others))
 
     component = F.coalesce("component", "first", "id")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from orderlens.llm import near_duplicates
 
 ITEM = " ".join(f"w{i}" for i in range(30))
 OTHER = " ".join(f"v{i}" for i in range(30))
@@ -47,6 +49,17 @@ def test_secrets_and_tokens_stages(spark, tmp_path):
         assert bytes(r.ids) == b"".join(i.to_bytes(4, "little") for i in ids) and (r.n_tokens, r.n_chars) == (len(ids), len(text))
 
 
+def test_no_task_holds_two_python_processes(spark, tmp_path, monkeypatch):
+    python = lambda df: re.findall(r"MapInArrow|ArrowEvalPython|FlatMapGroupsInArrow", df._jdf.queryExecution().executedPlan().toString())
+    linked = []
+    join = near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links: linked.append(python(links)) or join(links))
+    docs = spark.createDataFrame([(1, ITEM), (2, f"{ITEM} end"), (3, OTHER)], "doc_id bigint, text string")
+    corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))
+    assert linked == [[], []]
+    assert len(set(python(corpus_pipeline.tokens(spark, docs, str(tmp_path))))) == 1
+
+
 def test_whole_run_leaves_only_its_result(spark, data_root):
     result = corpus_pipeline.run(spark, str(data_root / "sf0.01"))
     path = result.select("_metadata.file_path").first()[0].split(":", 1)[1].rsplit("/", 2)
